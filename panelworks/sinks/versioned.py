@@ -1,0 +1,52 @@
+"""A keyed table stored as numbered Parquet versions.
+
+Version ``n`` is complete once Spark's ``_SUCCESS`` marker exists; readers
+take the highest complete version.  A write that stopped half way leaves an
+incomplete folder that is simply written again, so reruns are idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version:08d}"
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest complete version under ``root``, or None."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                n = int(name.split("=", 1)[1])
+                best = n if best is None or n > best else best
+    return best
+
+
+def is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    fs, _, jvm = _fs(spark, version_path(root, version))
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, version), "_SUCCESS"))
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    v = latest_version(spark, root)
+    return None if v is None else spark.read.parquet(version_path(root, v))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    path = version_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
