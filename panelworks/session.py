@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,25 @@ def build_session(master: str | None = None, app_name: str = "panelworks",
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` as the cluster names it.
+
+    A folder already given to the SparkContext is used next.  Only a
+    local-mode session with neither gets a fresh folder of its own; on a
+    cluster an unset folder stays unset.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelworks-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
