@@ -44,10 +44,14 @@ def _data_lines(text: Column) -> Column:
     return F.filter(rest, lambda x: x != "")
 
 
-def _fields(line: Column) -> Column:
+def _parse(line: Column) -> Column:
+    """The line parsed once by Spark's CSV parser into a struct of string fields."""
     schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    return F.from_csv(line, schema, _CSV_OPTIONS)
+
+
+def _as_array(parsed: str) -> Column:
+    return F.array(*[F.col(f"{parsed}.f{i}") for i in range(MAX_FIELDS)])
 
 
 def upload_encoding(files: DataFrame) -> DataFrame:
@@ -60,8 +64,9 @@ def upload_encoding(files: DataFrame) -> DataFrame:
 
 def _header_names(d: DataFrame) -> DataFrame:
     first = F.element_at(_lines(F.col("text_body")), 1)
-    names = F.filter(_fields(first), lambda x: x.isNotNull())
-    return d.withColumn("_header", F.transform(names, _standard_name))
+    parsed = d.withColumn("_hp", _parse(first))
+    names = F.filter(_as_array("_hp"), lambda x: x.isNotNull())
+    return parsed.withColumn("_header", F.transform(names, _standard_name)).drop("_hp")
 
 
 def parse_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +89,8 @@ def parse_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = d.filter(F.col("_reason").isNull())
     rows = ok.select("file_id", "_header", F.posexplode(lines).alias("_pos", "_line"))
     rows = rows.select("file_id", "_header", (F.col("_pos") + 1).cast("int").alias("line"),
-                       _fields(F.col("_line")).alias("_f"))
+                       _parse(F.col("_line")).alias("_p"))
+    rows = rows.select("file_id", "_header", "line", _as_array("_p").alias("_f"))
     measures = F.slice("_header", 3, F.size("_header") - 2)
     cells = rows.select("file_id", "line", "_f", F.posexplode(measures).alias("_j", "column"))
     raw_value = F.element_at("_f", F.col("_j") + 3)
