@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators import documents, retrieval
 from panelworks.plans.energy_reports import energy_panel, population
+from panelworks.session import materialize
 from panelworks.sources.tables import read_table
 
 # Chunk ids combine the document id and the chunk number; a document has far
@@ -82,14 +83,14 @@ def _question_hits(spark: SparkSession, tables_dir: str, index: DataFrame, k: in
 
 def assemble_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each question's nearest corpus chunks joined in rank order into the prompt template."""
-    index = corpus_vectors(spark, tables_dir)
+    index = materialize(corpus_vectors(spark, tables_dir))
     hits = _question_hits(spark, tables_dir, index)
     return retrieval.assemble_context(hits, index, read_table(spark, tables_dir, "questions"))
 
 
 def source_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three retrieved corpus chunks per question, cut to 200 characters."""
-    index = corpus_vectors(spark, tables_dir)
+    index = materialize(corpus_vectors(spark, tables_dir))
     hits = _question_hits(spark, tables_dir, index)
     return retrieval.source_previews(hits, index, keep=["doc_id", "chunk_no"])
 
@@ -100,15 +101,16 @@ def panel_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``doc_id`` is 0 for the summary, 1..n for countries in name order and
     continues with the years in order.
     """
+    panel = materialize(energy_panel(spark, tables_dir))
     summary = summary_document(spark, tables_dir).select(
         F.lit(0).cast("long").alias("doc_id"), "doc_type", F.lit(None).cast("string").alias("country"),
         F.lit(None).cast("int").alias("year"), "text")
-    countries = country_documents(spark, tables_dir)
+    countries = documents.country_documents(documents.country_facts(panel, population(spark, tables_dir)))
     country_docs = countries.select(
         F.row_number().over(_ordered("country")).cast("long").alias("doc_id"), F.lit("country").alias("doc_type"),
         "country", F.lit(None).cast("int").alias("year"), "text")
     n_countries = countries.agg(F.count(F.lit(1))).scalar()
-    years = year_documents(spark, tables_dir)
+    years = documents.year_documents(panel)
     year_docs = years.select(
         (n_countries + F.row_number().over(_ordered("year"))).cast("long").alias("doc_id"),
         F.lit("year").alias("doc_type"), F.lit(None).cast("string").alias("country"), "year", "text")
@@ -130,6 +132,6 @@ def retrieval_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asked question with its four nearest panel chunks as context and the filled prompt."""
-    index = retrieval_index_job(spark, tables_dir)
+    index = materialize(retrieval_index_job(spark, tables_dir))
     hits = _question_hits(spark, tables_dir, index)
     return retrieval.assemble_context(hits, index, read_table(spark, tables_dir, "questions"))
