@@ -1 +1 @@
-"""Writers: cleaned tables, reports and versioned keyed tables."""
+"""Writers: cleaned tables, reports, findings and keyed tables kept as change sets."""
