@@ -598,3 +598,16 @@ SELECT s.country, g.gdp, s.total_energy_twh,
 FROM snapshot s JOIN gdp_l g ON g.country = s.country AND g.year = s.year
 WHERE g.gdp IS NOT NULL AND s.total_energy_twh IS NOT NULL
 """)
+
+
+def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows of the standard panel in (country, year) order."""
+    from panelworks.sinks.reports import preview as first_rows
+    panel = energy_panel(spark, tables_dir)
+    return first_rows(panel.select("country", F.col("year").cast("int"), "region", V, "data_quality_flag"))
+
+
+PREVIEW_SQL = with_panel("""
+SELECT country, CAST(year AS INT) AS year, region, total_energy_twh, CAST(data_quality_flag AS INT) AS data_quality_flag
+FROM panel ORDER BY country, year LIMIT 20
+""")
