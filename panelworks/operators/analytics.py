@@ -14,6 +14,7 @@ from panelworks.functions.numbers import compound_growth_pct, exact_sum, safe_ra
 from panelworks.operators.columns import quality_label
 from panelworks.operators.panel import latest_snapshot
 from panelworks.operators.quantiles import approx_quantiles, exact_quantiles
+from panelworks.session import materialize
 
 V = "total_energy_twh"
 FLAG = "data_quality_flag"
@@ -225,8 +226,9 @@ def box_statistics(snapshot: DataFrame, value: str = V, exact: bool = True) -> D
 
     ``exact`` uses distributed exact selection for the quartiles; otherwise
     ``percentile_approx`` with rank error under 1% of n, kept in the plan.
+    The values are checkpointed once since several passes read them.
     """
-    vals = snapshot.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value))
+    vals = materialize(snapshot.filter(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value)))
     if exact:
         q1, med, q3 = exact_quantiles(vals, value, [0.25, 0.5, 0.75])
         cols = [F.lit(q1).cast("double"), F.lit(med).cast("double"), F.lit(q3).cast("double")]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.operators.quantiles import exact_quantiles
+from panelworks.session import materialize
 
 V = "total_energy_twh"
 FLAG = "data_quality_flag"
@@ -101,7 +102,12 @@ def table_wide_mad_stats(df: DataFrame, value: str = V) -> tuple[float | None, f
 
 
 def with_table_wide_mad(df: DataFrame, value: str = V, k: float = 3.0) -> DataFrame:
-    """Adds table-wide ``median_twh``, ``mad_twh`` and ``is_outlier``."""
+    """Adds table-wide ``median_twh``, ``mad_twh`` and ``is_outlier``.
+
+    The input is checkpointed once: the median, the deviations and the final
+    flagging each read it.
+    """
+    df = materialize(df)
     med, mad = table_wide_mad_stats(df, value)
     out = df.withColumn("median_twh", F.lit(med).cast("double")).withColumn("mad_twh", F.lit(mad).cast("double"))
     rule = (F.col("mad_twh") > 0) & (F.col(value) > F.col("median_twh") + k * F.col("mad_twh"))
