@@ -1,4 +1,4 @@
-"""Shared SQL text: the standard panel and its lookups, for reference statements.
+"""Shared SQL text: the standard panel and its lookups, for the statements that state job results.
 
 The statements mirror :func:`panelworks.operators.panel.standard_panel` and
 the population and GDP readers.  ``with_panel`` prefixes a statement body
