@@ -74,6 +74,25 @@ def encode(df: DataFrame, encoder: str | Callable = "hashing", text_col: str = "
     raise ValueError(f"unknown encoder {encoder!r}")
 
 
+# Extra approximate candidates kept per query beyond ``k`` before exact distances
+# decide; a query whose ties reach past them takes the per-row path.
+CANDIDATE_SLACK = 16
+
+
+def _row_topk(row: np.ndarray, qv: np.ndarray, cm: np.ndarray, cids: np.ndarray, k: int,
+              scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Exact ``k`` best of one query: every column within tolerance of the k-th approximate distance."""
+    m = min(k, int(np.isfinite(row).sum()))
+    if m == 0:
+        return cids[:0], np.zeros(0)
+    kth = np.partition(row, m - 1)[m - 1]
+    cand = np.nonzero(row <= kth + scale * (1.0 + abs(kth)))[0]
+    diff = cm[cand] - qv
+    exact = (diff * diff).sum(axis=1)
+    order = np.lexsort((cids[cand], exact))[:m]
+    return cids[cand][order], exact[order]
+
+
 def _block_topk(k: int, exclude_same_id: bool):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
@@ -87,27 +106,49 @@ def _block_topk(k: int, exclude_same_id: bool):
         if qm.shape[1] != cm.shape[1]:
             raise ValueError("query and corpus vectors differ in length")
         qids, cids = q["qid"].to_numpy(np.int64), c["cid"].to_numpy(np.int64)
+        nc, dim = cm.shape
         cn = (cm * cm).sum(axis=1)
         scale = 1e-9 * (1.0 + cn.max())
-        out = []
-        step = max(1, 4_000_000 // max(1, cm.shape[0]))
+        width = min(nc, k + CANDIDATE_SLACK)
+        out_q, out_c, out_d = [], [], []
+        step = max(1, min(4_000_000 // nc, 4_000_000 // max(1, width * dim)))
         for s in range(0, qm.shape[0], step):
-            qb = qm[s:s + step]
+            qb, qid = qm[s:s + step], qids[s:s + step]
             approx = (qb * qb).sum(axis=1)[:, None] + cn[None, :] - 2.0 * (qb @ cm.T)
             if exclude_same_id:
-                approx[qids[s:s + step, None] == cids[None, :]] = np.inf
-            for r in range(qb.shape[0]):
-                row = approx[r]
-                m = min(k, int(np.isfinite(row).sum()))
-                if m == 0:
-                    continue
-                kth = np.partition(row, m - 1)[m - 1]
-                cand = np.nonzero(row <= kth + scale * (1.0 + abs(kth)))[0]
-                diff = cm[cand] - qb[r]
-                exact = (diff * diff).sum(axis=1)
-                order = np.lexsort((cids[cand], exact))[:k]
-                out.append(pd.DataFrame({"qid": qids[s + r], "cid": cids[cand][order], "dist": exact[order]}))
-        return pd.concat(out, ignore_index=True) if out else empty
+                approx[qid[:, None] == cids[None, :]] = np.inf
+            m = np.minimum(k, np.isfinite(approx).sum(axis=1))
+            # The ``width`` smallest approximate distances of each query, in order.
+            part = approx.argpartition(width - 1, axis=1)[:, :width] if width < nc else \
+                np.broadcast_to(np.arange(nc), approx.shape).copy()
+            vals = np.take_along_axis(approx, part, axis=1)
+            srt = np.argsort(vals, axis=1, kind="stable")
+            part, vals = np.take_along_axis(part, srt, axis=1), np.take_along_axis(vals, srt, axis=1)
+            rows = np.arange(len(qb))
+            kth = vals[rows, np.maximum(m - 1, 0)]
+            thr = kth + scale * (1.0 + np.abs(kth))
+            # Rows whose tolerance band may reach past the kept columns need every column.
+            spill = (m > 0) & (width < nc) & (vals[:, -1] <= thr)
+            cand = (vals <= thr[:, None]) & np.isfinite(vals)
+            diff = cm[part] - qb[:, None, :]
+            exact = np.where(cand, (diff * diff).sum(axis=2), np.inf)
+            cid_part = cids[part]
+            order = np.lexsort((cid_part, exact), axis=1)[:, :k]
+            best_c = np.take_along_axis(cid_part, order, axis=1)
+            best_d = np.take_along_axis(exact, order, axis=1)
+            keep = (np.arange(order.shape[1])[None, :] < m[:, None]) & ~spill[:, None]
+            out_q.append(np.broadcast_to(qid[:, None], keep.shape)[keep])
+            out_c.append(best_c[keep])
+            out_d.append(best_d[keep])
+            for r in np.nonzero(spill)[0]:
+                rc, rd = _row_topk(approx[r], qb[r], cm, cids, k, scale)
+                out_q.append(np.full(len(rc), qid[r], dtype=np.int64))
+                out_c.append(rc)
+                out_d.append(rd)
+        if not out_q:
+            return empty
+        return pd.DataFrame({"qid": np.concatenate(out_q), "cid": np.concatenate(out_c),
+                             "dist": np.concatenate(out_d)})
     return run
 
 

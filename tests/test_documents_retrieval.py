@@ -85,6 +85,26 @@ def test_nearest_neighbours_match_brute_force(spark):
             assert got[(q, rank)][1] == pytest.approx(dist, abs=1e-9)
 
 
+def test_nearest_neighbours_with_wide_ties(spark):
+    # Forty identical vectors tie far beyond any candidate window; ties go to the smaller id.
+    rng = np.random.default_rng(11)
+    data = rng.integers(0, 3, size=(200, 4)).astype(float)
+    data[100:140] = data[3]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    rows += [(500, None), (501, [])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").filter(
+        F.col("vec_id") != 501)
+    for k in (1, 4, 30):
+        got = retrieval.nearest_neighbours(df, df, k=k, query_id="vec_id", corpus_id="vec_id",
+                                           exclude_same_id=True, block_rows=50).collect()
+        got = {(r["question_id"], r["rank"]): (r["vec_id"], r["dist"]) for r in got}
+        assert not any(q == 500 for q, _ in got)
+        for q in range(len(data)):
+            d = ((data - data[q]) ** 2).sum(axis=1)
+            order = sorted((d[i], i) for i in range(len(data)) if i != q)[:k]
+            assert [got[(q, rank)] for rank in range(1, k + 1)] == [(i, dist) for dist, i in order]
+
+
 def test_context_keeps_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1)], "question_id long, rank int, vec_id long, dist double")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "chunk_id long, text string")
