@@ -2,8 +2,9 @@
 
 Documents are rows ``(doc_id, doc_type, country, year, text)``; chunks keep
 the document's metadata plus ``chunk_no`` and the character offset
-``start``.  Chunk boundaries come from a small vectorised helper (a greedy
-cut needs a loop); the chunk text itself is cut JVM-side with ``substring``.
+``start``.  A greedy cut needs a loop, so a small Arrow-batched helper
+finds each text's boundaries and returns the chunks themselves: the output
+grows with the text, however many chunks a long document has.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from panelworks.functions.numbers import compound_growth_pct, exact_sum, safe_ratio
 from panelworks.operators.rankings import top_by_value
@@ -144,11 +145,20 @@ def chunk_bounds(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_
         start = j + 1 if j != -1 else end
 
 
-def _bounds_udf(size: int, overlap: int):
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def bounds(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: chunk_bounds(t, size, overlap))
-    return bounds
+CHUNK_TYPE = ArrayType(StructType([StructField("start", IntegerType()), StructField("text", StringType())]))
+
+
+def text_chunks(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> list[dict]:
+    """The chunks of one text as ``{"start", "text"}`` records, in order."""
+    b = chunk_bounds(text, size, overlap)
+    return [{"start": b[i], "text": text[b[i]:b[i + 1]]} for i in range(0, len(b), 2)]
+
+
+def _chunks_udf(size: int, overlap: int):
+    @F.pandas_udf(CHUNK_TYPE)
+    def chunks(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: text_chunks(t, size, overlap))
+    return chunks
 
 
 def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,13 +167,11 @@ def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per chunk: id, ``chunk_no`` from 0, ``start`` offset and chunk text.
 
     Chunks have 1 to ``size`` characters, overlap the previous one by at most
-    ``overlap`` and cover the whole text; an empty text gives none.
+    ``overlap`` and cover the whole text; an empty text gives none.  Offsets
+    and lengths count Unicode code points.
     """
     keep = keep or []
-    b = docs.select(id_col, *keep, text_col, _bounds_udf(size, overlap)(F.col(text_col)).alias("_b"))
-    idx = F.sequence(F.lit(0), (F.size("_b") / 2).cast("int") - 1)
-    rows = b.filter(F.size("_b") > 0).select(id_col, *keep, text_col, "_b", F.posexplode(idx).alias("chunk_no", "_i"))
-    start = F.element_at("_b", F.col("_i") * 2 + 1)
-    end = F.element_at("_b", F.col("_i") * 2 + 2)
-    return rows.select(id_col, F.col("chunk_no").cast("int"), *keep, start.cast("int").alias("start"),
-                       F.substring(F.col(text_col), start + 1, end - start).alias(text_col))
+    c = docs.select(id_col, *keep, _chunks_udf(size, overlap)(F.col(text_col)).alias("_c"))
+    rows = c.select(id_col, *keep, F.posexplode("_c").alias("chunk_no", "_k"))
+    return rows.select(id_col, F.col("chunk_no").cast("int"), *keep, F.col("_k.start").alias("start"),
+                       F.col("_k.text").alias(text_col))
