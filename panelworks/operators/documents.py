@@ -172,6 +172,9 @@ def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     keep = keep or []
     c = docs.select(id_col, *keep, _chunks_udf(size, overlap)(F.col(text_col)).alias("_c"))
-    rows = c.select(id_col, *keep, F.posexplode("_c").alias("chunk_no", "_k"))
+    # The outer form with a filter on its output: for the plain form Spark infers a
+    # non-empty filter on the input array and pushes it below the helper, running it twice.
+    rows = c.select(id_col, *keep, F.posexplode_outer("_c").alias("chunk_no", "_k"))
+    rows = rows.filter(F.col("chunk_no").isNotNull())
     return rows.select(id_col, F.col("chunk_no").cast("int"), *keep, F.col("_k.start").alias("start"),
                        F.col("_k.text").alias(text_col))

@@ -45,11 +45,24 @@ def _with_chunk_id(chunks: DataFrame) -> DataFrame:
     return chunks.withColumn("chunk_id", F.col("doc_id").cast("long") * CHUNK_ID_BASE + F.col("chunk_no"))
 
 
+def spread_chunks(chunks: DataFrame) -> DataFrame:
+    """Hash chunks over all shuffle partitions before they are encoded.
+
+    Chunks leave the cutter in their documents' partitions, so a partition
+    holding a few very long documents would encode all their chunks in one
+    task.  The partition count is given explicitly so adaptive execution
+    does not merge the partitions back for being small in bytes: encoding
+    costs CPU, not I/O.
+    """
+    n = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(n, "doc_id", "chunk_no")
+
+
 def corpus_vectors(spark: SparkSession, tables_dir: str, encoder="hashing") -> DataFrame:
     """Chunks of the corpus table with their vectors and metadata."""
     docs = read_table(spark, tables_dir, "documents")
     chunks = _with_chunk_id(documents.chunk_documents(docs, keep=["lang", "source"]))
-    return retrieval.encode(chunks, encoder)
+    return retrieval.encode(spread_chunks(chunks), encoder)
 
 
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +139,7 @@ def retrieval_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel documents cut into chunks and encoded, with their metadata, ready to store."""
     docs = panel_documents(spark, tables_dir)
     chunks = _with_chunk_id(documents.chunk_documents(docs, keep=["doc_type", "country", "year"]))
-    return retrieval.encode(chunks).select("chunk_id", "doc_id", "chunk_no", "start", "doc_type", "country",
+    return retrieval.encode(spread_chunks(chunks)).select("chunk_id", "doc_id", "chunk_no", "start", "doc_type", "country",
                                            "year", "text", "embedding")
 
 
