@@ -55,14 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a result that later steps read several times.
 
-    Uses a reliable checkpoint in ``spark.checkpoint.dir`` so a lost executor
-    does not force a recompute from the raw scan; without a configured folder
-    the frame is cached instead.
+    Writes a reliable checkpoint to ``spark.checkpoint.dir``, so that a lost executor
+    does not force a recompute from the raw scan.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if not checkpoint_root(df.sparkSession):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+    return df.checkpoint(eager=True)
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
