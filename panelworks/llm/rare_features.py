@@ -8,6 +8,8 @@ passages have common features, and their filters common bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -22,6 +24,7 @@ SCALES = ((768, 2**63, 64, 128), (128, 1536, 16, 16), (0, 256, 4, 4))
 FILTER_BYTES = 256
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
+BYTES_AT_ONCE = 65_536
 
 _COUNTS = np.arange(1, max(s[2] for s in SCALES) + 1, dtype=np.float64)
 #: By how much c*log2(c) grows when a byte's count in the window reaches c, in units of 2**-16.
@@ -31,48 +34,61 @@ _GROWTH = np.concatenate(([0], np.rint(65536 * np.diff(np.concatenate(([0.0], _C
 def evenness(data: np.ndarray, window: int) -> np.ndarray:
     """Per window the sum of c*log2(c) over its byte counts c: the smaller, the higher its entropy.
 
-    From one window to the next, only the counts of the leaving and the entering byte change.
+    From one window to the next, only the counts of the leaving and the entering byte change. Both
+    come from comparing the text with itself at every shorter distance.
     """
-    order = np.argsort(data, kind="stable")
-    place = data[order].astype(np.int64) * (len(data) + 2 * window) + order
-    index = np.arange(len(data))
-    entering, leaving = np.empty(len(data), np.int64), np.empty(len(data), np.int64)
-    entering[order] = _GROWTH[index - np.searchsorted(place, place - (window - 1)) + 1]
-    leaving[order] = _GROWTH[np.searchsorted(place, place + window) - index]
-    gained, lost = np.cumsum(entering), np.cumsum(leaving) - leaving
-    return gained[window - 1:] - lost[:len(data) - window + 1]
-
-
-def features(data: bytes) -> np.ndarray:
-    """Hashes of the rarest windows, in the order in which they first stand in the text.
-
-    A text shorter than a window is one feature, an empty one has none.
+    entering, leaving = np.ones(len(data), np.uint8), np.ones(len(data), np.uint8)
+    for distance in range(1, window):
+        same = (data[:-distance] == data[distance:]).view(np.uint8)
+        entering[distance:] += same
+        leaving[:-distance] += same
+    gained, lost = np.cumsum(_GROWTH[entering]), np.cumsum(_GROWTH[leaving[:len(data) - window]])
+    gained = gained[window - 1:]
+    gained[1:] -= lost
+    return gained
+
+
+def features(texts: list[bytes]) -> list[np.ndarray]:
+    """Per text the hashes of its rarest windows, in the order in which they first stand there.
+
+    The texts are laid end to end, so that short ones share the array operations; windows that reach over an end
+    are left out. A text shorter than a window is one feature, an empty one has none.
     """
-    if not data:
-        return np.empty(0, np.uint64)
-    found = []
+    found = [[np.empty(0, np.uint64)] for _ in texts]
     for least, below, window, neighbourhood in SCALES:
-        if least <= len(data) < below:
-            codes = np.frombuffer(data.ljust(window, b"\0"), np.uint8)
+        own = [i for i, t in enumerate(texts) if max(1, least) <= len(t) < below]
+        if own:
+            padded = [texts[i].ljust(window, b"\0") for i in own]
+            codes = np.frombuffer(b"".join(padded), np.uint8)
             hashes = window_hashes(codes, window)
             rank = (evenness(codes, window).astype(np.uint64) << np.uint64(38)) | (hashes >> np.uint64(26))
-            found.append(hashes[local_minima(rank, neighbourhood)])
-    chosen = np.concatenate(found)
-    _, first = np.unique(chosen, return_index=True)
-    return chosen[np.sort(first)]
-
-
-def text_digest(text: str | None) -> str:
-    """The chained filters of one text in hexadecimal; empty for an empty or missing text."""
-    found = features(text.encode("utf-8", "surrogatepass")) if text else ()
-    filters = []
-    for at in range(0, len(found), FEATURES_PER_FILTER):
-        some = found[at:at + FEATURES_PER_FILTER]
-        bits = np.zeros(FILTER_BYTES * 8, bool)
-        for i in range(BITS_PER_FEATURE):
-            bits[(some >> np.uint64(11 * i)) & np.uint64(2047)] = True
-        filters.append(np.packbits(bits).tobytes().hex())
-    return "".join(filters)
+            start = 0
+            for i, text in zip(own, padded):
+                stop = start + len(text) - window + 1
+                found[i].append(hashes[start:stop][local_minima(rank[start:stop], neighbourhood)])
+                start += len(text)
+    return [np.array(list(dict.fromkeys(np.concatenate(f).tolist())), np.uint64) for f in found]
+
+
+def _filters(found: np.ndarray) -> str:
+    """Bloom filters of the features, a new one after every ``FEATURES_PER_FILTER``, in hexadecimal."""
+    number = np.arange(len(found)) // FEATURES_PER_FILTER
+    bits = np.zeros((-(-len(found) // FEATURES_PER_FILTER), FILTER_BYTES * 8), bool)
+    for i in range(BITS_PER_FEATURE):
+        bits[number, (found >> np.uint64(11 * i)) & np.uint64(2047)] = True
+    return np.packbits(bits).tobytes().hex()
+
+
+def text_digests(texts: Iterable[str | None]) -> list[str]:
+    """The chained filters of every text; empty for an empty or missing text."""
+    digests, group, size = [], [], 0
+    for text in texts:
+        group.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(group[-1])
+        if size >= BYTES_AT_ONCE:
+            digests += map(_filters, features(group))
+            group, size = [], 0
+    return digests + [_filters(f) for f in features(group)]
 
 
 def digest_likeness(a: str | None, b: str | None) -> float:
@@ -99,8 +115,8 @@ def digest_likeness(a: str | None, b: str | None) -> float:
 
 @F.pandas_udf(StringType())
 def digests(text: pd.Series) -> pd.Series:
-    """``text_digest`` of every text."""
-    return pd.Series([text_digest(t) for t in text], dtype=object)
+    """``text_digests`` of a column."""
+    return pd.Series(text_digests(text), dtype=object)
 
 
 @F.pandas_udf(DoubleType())
