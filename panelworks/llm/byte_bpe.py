@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.llm.frames import packed, text_key
+from panelworks.llm.frames import bound_batches, packed, text_key
 
 #: The split pattern that belongs to the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +35,7 @@ class ByteBpe:
             raise ValueError(f"{ranks_file} is larger than {LARGEST_VOCABULARY} bytes")
         self._file = spark.sparkContext.broadcast(data)
         self._pattern = pattern
+        bound_batches(spark)
 
     def ids(self, text: Column) -> Column:
         """The token ids of each text, without special tokens; NULL for NULL."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.session import materialize
 
 BROADCAST_ROWS = 100_000
+BATCH_BYTES = 8 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,6 +17,17 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(written) if written.count() <= rows else written
 
 
+def bound_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> None:
+    """Lower the session's limit on the bytes of a batch sent to Python, if it is higher.
+
+    Text lengths vary a thousandfold, so a limit on rows alone does not bound a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(str(spark.conf.get(setting)).removesuffix("b"))
+    if now <= 0 or now > most_bytes:
+        spark.conf.set(setting, f"{most_bytes}b")
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit name for a text, equal for equal texts only; NULL counts as empty."""
     whole = F.coalesce(text, F.lit(""))

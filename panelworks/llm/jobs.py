@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.llm import byte_bpe, line_dedup, mixing, quality_rules, repeated_spans, sharding, simhash, url_filters
+from panelworks.llm.frames import bound_batches
 from panelworks.session import materialize
 from panelworks.sources.tables import read_table
 
@@ -93,6 +94,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text measures and whether it passes the base rule and the proven cutoffs of its language."""
     docs = read_table(spark, tables_dir, "documents")
+    bound_batches(spark)
     measured = materialize(docs.select("doc_id", "lang", quality_rules.measures("text").alias("measures")))
     judged = quality_rules.judge(measured, read_table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",

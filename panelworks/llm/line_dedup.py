@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from panelworks.llm.frames import packed, text_key
+from panelworks.llm.frames import bound_batches, packed, text_key
 
 WINDOW = 3
 
@@ -63,6 +63,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Documents with fewer than three lines, empty ones and NULL texts stay as they are. A document
     made up of repeated passages only keeps an empty text. Lines keep their order and spelling.
     """
+    bound_batches(docs.sparkSession)
     removed = repeated_lines(docs, doc_id, text).hint("shuffle_hash")
     results = [text, "removed_lines"]
     joined = packed(docs, ["removed_lines"], _id=F.col(doc_id), _own=text_key(F.col(text)), _whole=F.col(text)).join(

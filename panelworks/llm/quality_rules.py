@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelworks.llm.frames import broadcast_if_small
+from panelworks.llm.frames import bound_batches, broadcast_if_small
 from panelworks.session import materialize
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
@@ -155,6 +155,7 @@ def judge(docs: DataFrame, labels: DataFrame, measured: str = "measures", doc_id
     if any says so. Cutoffs are proven on the good documents that pass the base rule. Without labels,
     and in strata with too few, only the base rule rejects. ``docs`` is read twice.
     """
+    bound_batches(docs.sparkSession)
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
     slim = docs.select(F.col(doc_id).alias("_id"), F.col(stratum).alias("_stratum"), F.col(measured).alias("_m"))
     held_out = slim.where(~base_failed("_m")).join(good, F.col("_id") == F.col("_good"), "left_semi")

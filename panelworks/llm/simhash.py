@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.components import connected_components
-from panelworks.llm.frames import packed, text_key
+from panelworks.llm.frames import bound_batches, packed, text_key
 from panelworks.session import materialize
 
 BITS = 64
@@ -120,6 +120,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     apart, the document's own included. Equal fingerprints always link, also those of empty and
     NULL texts. A NULL id is the smallest only where there is no other. ``component`` is the smallest fingerprint.
     """
+    bound_batches(docs.sparkSession)
     made = materialize(docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("name"),
                                    fingerprint(F.col(text), shingle).alias("print")))
     smallest = made.groupBy("print").agg(F.min("doc_id").alias("least"))
