@@ -35,7 +35,7 @@ class ByteBpe:
             raise ValueError(f"{ranks_file} is larger than {LARGEST_VOCABULARY} bytes")
         self._file = spark.sparkContext.broadcast(data)
         self._pattern = pattern
-        bound_batches(spark)
+        bound_batches(spark, 2 * 1024 * 1024)
 
     def ids(self, text: Column) -> Column:
         """The token ids of each text, without special tokens; NULL for NULL."""
