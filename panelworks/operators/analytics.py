@@ -84,7 +84,7 @@ def growth_table(panel: DataFrame, base_year: int = 2000, entity: str = "country
     latest = panel.agg(F.max(period)).scalar()
     at_base = F.col(period) == F.lit(base_year)
     at_last = F.col(period) == latest
-    g = panel.groupBy(entity).agg(
+    g = panel.filter(at_base | at_last).groupBy(entity).agg(
         F.max(F.when(at_base, F.col(V))).alias("value_2000"),
         F.max(F.when(at_last, F.col(V))).alias("value_latest"),
         F.max(F.when(at_base, F.col(FLAG))).alias("_f0"),
@@ -185,7 +185,7 @@ def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> Dat
 
 
 def value_histogram(snapshot: DataFrame, bins: int = 30, value: str = V) -> DataFrame:
-    """Equal-width bins over the non-NULL range; all bins returned.
+    """Equal-width bins over the non-NULL range; all bins returned, or none without a value.
 
     Bin b spans [lo + (b-1)w, lo + bw) and the last bin also holds the
     maximum; a constant column is widened by 0.5 on each side.
@@ -194,7 +194,8 @@ def value_histogram(snapshot: DataFrame, bins: int = 30, value: str = V) -> Data
     stats = vals.agg(F.min(value).alias("mn"), F.max(value).alias("mx"))
     lo_hi = stats.select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
+        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi")
+    ).filter(F.col("lo").isNotNull())
     bounds = lo_hi.select(F.struct("lo", ((F.col("hi") - F.col("lo")) / bins).alias("w")).alias("b")).scalar()
     lo, w = bounds.getField("lo"), bounds.getField("w")
     binned = vals.select(F.least(F.floor((F.col(value) - lo) / w).cast("int") + 1, F.lit(bins)).alias("bin"))

@@ -81,13 +81,7 @@ def standard_panel(raw: DataFrame, measures: list[str] | None = None, entity: st
 def latest_snapshot(panel: DataFrame, period: str = "year") -> DataFrame:
     """Rows of the table-wide latest period; entities without it drop out.
 
-    The latest period is a one-row aggregate joined back as a broadcast, so
-    the scalar stays inside the plan.
+    The latest period is a scalar in the plan, so the filter on it moves below the
+    panel's own aggregation to the scan, and only that period's rows are shuffled.
     """
-    latest = panel.agg(F.max(period).alias("_latest"))
-    return (panel.join(F.broadcast(latest), F.col(period) == F.col("_latest"), "left_semi"))
-
-
-def latest_period(panel: DataFrame, period: str = "year") -> DataFrame:
-    """One-row frame holding the table-wide latest period as ``_latest``."""
-    return panel.agg(F.max(period).alias("_latest"))
+    return panel.filter(F.col(period) == panel.agg(F.max(period)).scalar())

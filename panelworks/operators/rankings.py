@@ -97,10 +97,14 @@ def ranking_comparison(snapshot: DataFrame, joined_snapshot: DataFrame, k: int =
     return total.unionByName(per_cap)
 
 
+def _defined(value: str) -> Column:
+    return F.col(value).isNotNull() & ~F.isnan(value)
+
+
 def growth_extremes(growth: DataFrame, fastest: int = 15, slowest: int = 10,
                     entity: str = "country") -> DataFrame:
-    """Fastest and slowest growth, ranked within each side."""
-    g = growth.filter(F.col("growth_rate_pct").isNotNull())
+    """Fastest and slowest growth, ranked within each side; undefined figures take no rank."""
+    g = growth.filter(_defined("growth_rate_pct"))
     fast = top_k(g, fastest, [F.col("growth_rate_pct").desc(), F.col(entity).asc()])
     slow = top_k(g, slowest, [F.col("growth_rate_pct").asc(), F.col(entity).asc()])
     cols = [F.col("rank").cast("int"), entity, "growth_rate_pct"]
@@ -109,7 +113,7 @@ def growth_extremes(growth: DataFrame, fastest: int = 15, slowest: int = 10,
 
 
 def top_growth_by_reliability(growth: DataFrame, k: int = 15, entity: str = "country") -> DataFrame:
-    """Top-k growth within reliable and within unreliable figures."""
-    top = top_k(growth.filter(F.col("growth_rate_pct").isNotNull()), k,
+    """Top-k growth within reliable and within unreliable figures; undefined figures take no rank."""
+    top = top_k(growth.filter(_defined("growth_rate_pct")), k,
                 [F.col("growth_rate_pct").desc(), F.col(entity).asc()], partition=["unreliable"])
     return top.select("unreliable", F.col("rank").cast("int"), entity, "growth_rate_pct")

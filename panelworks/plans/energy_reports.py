@@ -156,10 +156,10 @@ def growth_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GROWTH_EXTREMES_SQL = with_panel("""
 SELECT 'fastest' AS side, CAST(row_number() OVER (ORDER BY growth_rate_pct DESC, country) AS INT) AS rank,
-       country, growth_rate_pct FROM growth WHERE growth_rate_pct IS NOT NULL QUALIFY rank <= 15
+       country, growth_rate_pct FROM growth WHERE growth_rate_pct IS NOT NULL AND NOT isnan(growth_rate_pct) QUALIFY rank <= 15
 UNION ALL
 SELECT 'slowest', CAST(row_number() OVER (ORDER BY growth_rate_pct ASC, country) AS INT),
-       country, growth_rate_pct FROM growth WHERE growth_rate_pct IS NOT NULL
+       country, growth_rate_pct FROM growth WHERE growth_rate_pct IS NOT NULL AND NOT isnan(growth_rate_pct)
 QUALIFY row_number() OVER (ORDER BY growth_rate_pct ASC, country) <= 10
 """)
 
@@ -173,7 +173,7 @@ TOP_GROWTH_BY_RELIABILITY_SQL = with_panel("""
 SELECT unreliable,
        CAST(row_number() OVER (PARTITION BY unreliable ORDER BY growth_rate_pct DESC, country) AS INT) AS rank,
        country, growth_rate_pct
-FROM growth WHERE growth_rate_pct IS NOT NULL QUALIFY rank <= 15
+FROM growth WHERE growth_rate_pct IS NOT NULL AND NOT isnan(growth_rate_pct) QUALIFY rank <= 15
 """)
 
 

@@ -15,10 +15,6 @@ from panelworks.plans.energy_reports import energy_panel, population
 from panelworks.session import materialize
 from panelworks.sources.tables import read_table
 
-# Chunk ids combine the document id and the chunk number; a document has far
-# fewer chunks than this multiplier.
-CHUNK_ID_BASE = 1_000_000
-
 
 def summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary document of the raw energy table."""
@@ -42,7 +38,8 @@ def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_chunk_id(chunks: DataFrame) -> DataFrame:
-    return chunks.withColumn("chunk_id", F.col("doc_id").cast("long") * CHUNK_ID_BASE + F.col("chunk_no"))
+    """Chunks named by a hash of document and number, which any document id and any number of chunks fit."""
+    return chunks.withColumn("chunk_id", F.xxhash64("doc_id", "chunk_no"))
 
 
 def spread_chunks(chunks: DataFrame) -> DataFrame:
@@ -111,28 +108,16 @@ def source_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def panel_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary, country and year documents of the energy panel as one corpus.
 
-    ``doc_id`` is 0 for the summary, 1..n for countries in name order and
-    continues with the years in order.
+    ``doc_id`` is a hash of the document's type and its country or year, so it stays the
+    same when documents are added and needs no numbering over all of them.
     """
     panel = materialize(energy_panel(spark, tables_dir))
-    summary = summary_document(spark, tables_dir).select(
-        F.lit(0).cast("long").alias("doc_id"), "doc_type", F.lit(None).cast("string").alias("country"),
-        F.lit(None).cast("int").alias("year"), "text")
+    summary = summary_document(spark, tables_dir).select("doc_type", "text")
     countries = documents.country_documents(documents.country_facts(panel, population(spark, tables_dir)))
-    country_docs = countries.select(
-        F.row_number().over(_ordered("country")).cast("long").alias("doc_id"), F.lit("country").alias("doc_type"),
-        "country", F.lit(None).cast("int").alias("year"), "text")
-    n_countries = countries.agg(F.count(F.lit(1))).scalar()
     years = documents.year_documents(panel)
-    year_docs = years.select(
-        (n_countries + F.row_number().over(_ordered("year"))).cast("long").alias("doc_id"),
-        F.lit("year").alias("doc_type"), F.lit(None).cast("string").alias("country"), "year", "text")
-    return summary.unionByName(country_docs).unionByName(year_docs)
-
-
-def _ordered(col: str):
-    from pyspark.sql import Window
-    return Window.orderBy(col)
+    docs = (summary.unionByName(countries.select(F.lit("country").alias("doc_type"), "country", "text"), allowMissingColumns=True)
+            .unionByName(years.select(F.lit("year").alias("doc_type"), "year", "text"), allowMissingColumns=True))
+    return docs.select(F.xxhash64("doc_type", "country", "year").alias("doc_id"), "doc_type", "country", "year", "text")
 
 
 def retrieval_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Cell texts that mean "no value".
 NA_TOKENS = ["", "NA", "N/A", "n/a", "null", "nan", "NaN", "-", "#N/A"]
-# Widest header the line parser reads; wider files are quarantined.
-MAX_FIELDS = 64
+# Marks the end of a header line, so that blank names before it can be told from absent ones.
+_END = "\u0001"
 _BOM = "﻿"
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -44,14 +44,13 @@ def _data_lines(text: Column) -> Column:
     return F.filter(rest, lambda x: x != "")
 
 
-def _parse(line: Column) -> Column:
-    """The line parsed once by Spark's CSV parser into a struct of string fields."""
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-    return F.from_csv(line, schema, _CSV_OPTIONS)
+def _parse(line: Column, width: int) -> Column:
+    """The line parsed once by Spark's CSV parser into a struct of ``width`` string fields."""
+    return F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), _CSV_OPTIONS)
 
 
-def _as_array(parsed: str) -> Column:
-    return F.array(*[F.col(f"{parsed}.f{i}") for i in range(MAX_FIELDS)])
+def _as_array(parsed: str, width: int) -> Column:
+    return F.array(*[F.col(f"{parsed}.f{i}") for i in range(width)])
 
 
 def upload_encoding(files: DataFrame) -> DataFrame:
@@ -62,11 +61,18 @@ def upload_encoding(files: DataFrame) -> DataFrame:
                     F.size(_data_lines(F.col("text_body"))).cast("long").alias("n_lines"))
 
 
-def _header_names(d: DataFrame) -> DataFrame:
+def _widest(d: DataFrame) -> int:
+    """Fields of the widest header, its end mark included."""
+    commas = F.size(F.split(F.element_at(_lines(F.col("text_body")), 1), ","))
+    return (d.agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def _header_names(d: DataFrame, width: int) -> DataFrame:
+    """Adds ``_header``, the standard column names; a blank name stays in its place as an empty one."""
     first = F.element_at(_lines(F.col("text_body")), 1)
-    parsed = d.withColumn("_hp", _parse(first))
-    names = F.filter(_as_array("_hp"), lambda x: x.isNotNull())
-    return parsed.withColumn("_header", F.transform(names, _standard_name)).drop("_hp")
+    parsed = d.withColumn("_hp", _parse(F.concat(first, F.lit("," + _END)), width)).withColumn("_hp", _as_array("_hp", width))
+    names = F.slice("_hp", 1, F.greatest(F.array_position("_hp", F.lit(_END)).cast("int") - 1, F.lit(0)))
+    return parsed.withColumn("_header", F.transform(names, lambda x: F.coalesce(_standard_name(x), F.lit("")))).drop("_hp")
 
 
 def parse_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,23 +80,24 @@ def parse_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Cells: ``(file_id, line, column, country, year, value)`` for each data
     line and each column after the first two.  A file is quarantined when it
-    has no data lines, fewer than three header fields or a header wider than
-    the parser reads.
+    has no data lines or fewer than three header fields.  The parser is as
+    wide as the widest header.
     """
-    d = _header_names(decode_uploads(files))
+    decoded = decode_uploads(files)
+    width = _widest(decoded)
+    d = _header_names(decoded, width)
     n_header = F.size("_header")
     lines = _data_lines(F.col("text_body"))
     reason = (F.when(F.col("text_body").isNull() | (F.size(lines) == 0), "no data lines")
-              .when(n_header < 3, "fewer than three columns")
-              .when(n_header >= MAX_FIELDS, "too many columns"))
+              .when(n_header < 3, "fewer than three columns"))
     d = d.withColumn("_reason", reason)
     quarantine = d.filter(F.col("_reason").isNotNull()).select("file_id", "file_name", "encoding",
                                                                F.col("_reason").alias("reason"))
     ok = d.filter(F.col("_reason").isNull())
     rows = ok.select("file_id", "_header", F.posexplode(lines).alias("_pos", "_line"))
     rows = rows.select("file_id", "_header", (F.col("_pos") + 1).cast("int").alias("line"),
-                       _parse(F.col("_line")).alias("_p"))
-    rows = rows.select("file_id", "_header", "line", _as_array("_p").alias("_f"))
+                       _parse(F.col("_line"), width).alias("_p"))
+    rows = rows.select("file_id", "_header", "line", _as_array("_p", width).alias("_f"))
     measures = F.slice("_header", 3, F.size("_header") - 2)
     cells = rows.select("file_id", "line", "_f", F.posexplode(measures).alias("_j", "column"))
     raw_value = F.element_at("_f", F.col("_j") + 3)
