@@ -48,6 +48,8 @@ class Settings:
     break_pct: float = 20.0
     plausible_max: float = 250000.0
     missing_population: str = "warn"
+    # Schema errors that cleaning settles: revisions are resolved and rows without a key set aside.
+    resolved_checks: tuple[str, ...] = ("duplicate_keys", "required_null")
     extra: dict = field(default_factory=dict)
 
 
@@ -130,22 +132,20 @@ def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFram
                   gate: bool = True) -> AuditedRun:
     """Raw panel to audited panel with findings and an audit log.
 
-    The schema gate runs on the table that enters cleaning: after exact
-    duplicates are removed, names corrected, revisions resolved (latest
-    load wins) and rows without a key or with an out-of-range period set
-    aside.  Findings over the raw table are kept in the report either way.
+    The schema gate runs on the raw table before anything is cleaned.  It stops
+    the job on every error that cleaning does not settle; ``resolved_checks``
+    in the settings names those that it does.
     """
     s = settings or Settings()
     spark = raw.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    std = validate.drop_exact_duplicates(raw)
     raw_findings = validate.schema_findings(raw, period_range=s.period_range)
+    if gate:
+        validate.schema_gate(raw_findings, s.resolved_checks)
+    std = validate.drop_exact_duplicates(raw)
     if corrections is not None:
         std = enrich.map_country_names(std, corrections)
     panel = materialize(standard_panel(std, period_range=s.period_range))
-    gate_findings = validate.schema_findings(panel, period_range=s.period_range)
-    if gate:
-        validate.schema_gate(gate_findings)
     fp = integrity.fingerprint(panel, "panel")
     flagged = outliers.detect(panel, s.outlier_method, "country", mad_k=s.mad_k,
                               k=s.mad_k if s.outlier_method == "mad" else s.iqr_k, t=s.z_threshold,
@@ -160,6 +160,9 @@ def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFram
         out = enrich.attach_iso_codes(out, codes)
     out = materialize(out)
     findings = [raw_findings.drop("valid"),
+                validate.row_count_reconciliation(raw, std).select(
+                    F.lit("exact_duplicates").alias("check"), F.lit("info").alias("severity"),
+                    F.lit("all columns").alias("subject"), F.col("difference").alias("n_rows")),
                 validate.continuity_gaps(panel, s.max_gap).agg(
                     F.count_if("is_large").alias("n")).select(
                     F.lit("large_gap").alias("check"), F.lit("warning").alias("severity"),
@@ -197,6 +200,9 @@ def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFram
     return AuditedRun(out, report, log, fp)
 
 
+AUDITED_TABLES = ("energy_raw", "name_corrections", "territory_codes", "population_raw", "gdp_raw")
+
+
 def _audited_inputs(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "energy_raw"), read_table(spark, tables_dir, "name_corrections"),
             read_table(spark, tables_dir, "territory_codes"),
@@ -221,11 +227,21 @@ def validation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_audited_cleaning(spark: SparkSession, tables_dir: str, out_dir: str,
                          settings: Settings | None = None) -> dict[str, str]:
-    """Write the audited panel, findings, audit log and integrity report."""
-    run = audited_clean(*_audited_inputs(spark, tables_dir), settings=settings)
+    """Write the audited panel, findings, audit log and integrity report.
+
+    The raw table's schema findings are written first, so they are there when the gate stops the job.
+    The integrity report has one dated fingerprint for each input table and one for the standard panel.
+    """
+    inputs = _audited_inputs(spark, tables_dir)
+    paths = {"schema_findings": f"{out_dir.rstrip('/')}/schema_findings"}
+    period_range = (settings or Settings()).period_range
+    validate.schema_findings(inputs[0], period_range=period_range).write.mode("overwrite").json(paths["schema_findings"])
+    run = audited_clean(*inputs, settings=settings)
+    prints = run.fingerprint
+    for name in AUDITED_TABLES:
+        prints = prints.unionByName(integrity.fingerprint(read_table(spark, tables_dir, name), name))
     tables = {"panel": run.panel, "findings": run.findings, "audit_log": run.audit_log,
-              "integrity": run.fingerprint.withColumn("created_at", F.current_timestamp())}
-    paths = {}
+              "integrity": prints.withColumn("created_at", F.current_timestamp())}
     for name, df in tables.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite")
