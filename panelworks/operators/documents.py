@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from panelworks.functions.numbers import compound_growth_pct, exact_sum, safe_ratio
+from panelworks.operators.columns import quality_label
 from panelworks.operators.rankings import top_by_value
 
 V = "total_energy_twh"
@@ -79,8 +80,21 @@ def country_facts(panel: DataFrame, population: DataFrame | None, base_year: int
                     safe_ratio("latest_twh", "_pop").alias("per_capita"), growth.alias("growth_pct"))
 
 
-def country_documents(facts: DataFrame, entity: str = "country") -> DataFrame:
-    """One document per entity from :func:`country_facts`; lines for NULL values are left out."""
+def quality_notes(panel: DataFrame, entity: str = "country", flag: str = "data_quality_flag") -> DataFrame:
+    """Per entity, ``quality``: its rows counted by quality label, such as ``original 58, interpolated 2``."""
+    counts = panel.groupBy(entity, F.col(flag).alias("_flag")).agg(F.count(F.lit(1)).alias("_n"))
+    listed = F.array_sort(F.collect_list(F.struct("_flag", F.concat_ws(" ", quality_label("_flag"), F.col("_n")).alias("note"))))
+    return counts.groupBy(entity).agg(F.array_join(listed["note"], ", ").alias("quality"))
+
+
+def country_documents(facts: DataFrame, entity: str = "country", notes: DataFrame | None = None) -> DataFrame:
+    """One document per entity from :func:`country_facts`; lines for NULL values are left out.
+
+    With ``notes`` from :func:`quality_notes` it also tells how the entity's rows are flagged.
+    """
+    if notes is not None:
+        facts = facts.join(notes, entity, "left")
+    quality = [F.concat(F.lit("Data quality: "), F.col("quality"))] if notes is not None else []
     text = F.concat_ws("\n",
                        F.concat(F.lit("Country: "), F.col(entity)),
                        F.concat(F.lit("Years covered: "), F.col("first_year").cast("string"), F.lit(" to "),
@@ -88,8 +102,8 @@ def country_documents(facts: DataFrame, entity: str = "country") -> DataFrame:
                                 F.col("n_rows").cast("string"), F.lit(" records)")),
                        _line("Latest energy consumption: ", "latest_twh", 2, " TWh"),
                        _line("Energy per capita: ", "per_capita", 4, " TWh per million people"),
-                       _line("Average annual growth since 2000: ", "growth_pct", 2, "%"))
-    return facts.select("*", text.alias("text"))
+                       _line("Average annual growth since 2000: ", "growth_pct", 2, "%"), *quality)
+    return facts.withColumn("text", text).drop("quality")
 
 
 def year_documents(panel: DataFrame, k: int = 10, entity: str = "country", period: str = "year") -> DataFrame:

@@ -125,3 +125,32 @@ def interpolate_gap_densified(df: DataFrame, max_gap: int = 3, min_rows: int = 2
          * (F.col("_v1") - F.col("_v0"))).alias(value),
         F.lit(1).cast("int").alias(flag))
     return kept.unionByName(added)
+
+
+def short_gaps(df: DataFrame, max_gap: int = 3, entity: str = "country", period: str = "year", value: str = V) -> DataFrame:
+    """Only the NULL rows inside gaps of at most ``max_gap`` periods, filled linearly, with their ``gap_length``."""
+    out = _anchors(df, entity, period, value, period).filter(F.col(value).isNull())
+    length = F.col("_next")["k"] - F.col("_prev")["k"] - 1
+    return (out.filter(length.between(1, max_gap))
+            .select(entity, F.col(period).cast("int"), length.cast("int").alias("gap_length"), _linear(F.col(period)).alias(value)))
+
+
+def fill_errors(df: DataFrame, max_gap: int = 3, entity: str = "country", period: str = "year", value: str = V) -> DataFrame:
+    """How far the same linear fill misses known values, in percent: ``gap_length`` and ``error_pct``.
+
+    Every run of consecutive known periods serves as a gap of each length that fits it: its inner values are
+    estimated from the outer two. An inner value of 0 has no relative error and is left out.
+    """
+    w = Window.partitionBy(entity).orderBy(period)
+    known = df.filter(F.col(value).isNotNull()).select(
+        F.col(period).alias("_y"), *[F.lead(value, i).over(w).alias(f"_v{i}") for i in range(max_gap + 2)],
+        *[F.lead(period, g + 1).over(w).alias(f"_y{g}") for g in range(1, max_gap + 1)])
+    tests = []
+    for gap in range(1, max_gap + 1):
+        for i in range(1, gap + 1):
+            inner, first, last = F.col(f"_v{i}"), F.col("_v0"), F.col(f"_v{gap + 1}")
+            estimate = first + F.lit(i) / F.lit(gap + 1) * (last - first)
+            error = F.try_divide(F.abs(estimate - inner), F.abs(inner)) * 100
+            unbroken = F.col(f"_y{gap}") - F.col("_y") == gap + 1
+            tests.append(F.struct(F.lit(gap).alias("gap_length"), F.when(unbroken, error).alias("error_pct")))
+    return known.select(F.inline(F.array(*tests))).filter(F.col("error_pct").isNotNull())

@@ -81,9 +81,11 @@ def detect(df: DataFrame, method: str = "mad", entity: str | list[str] | None =
     if method == "fixed":
         return with_fixed(df, value, params.get("ceiling", 50000.0))
     if entity is None:
-        if method != "mad":
-            raise ValueError("table-wide detection supports the 'mad' and 'fixed' methods")
-        return with_table_wide_mad(df, value, params.get("k", 3.0))
+        if method == "mad":
+            return with_table_wide_mad(df, value, params.get("k", 3.0))
+        if method == "iqr":
+            return with_table_wide_iqr(df, value, params.get("k", 1.5))
+        return with_table_wide_zscore(df, value, params.get("t", 3.0))
     if method == "mad":
         return with_mad(df, entity, value, params.get("k", 3.0))
     if method == "iqr":
@@ -114,6 +116,26 @@ def with_table_wide_mad(df: DataFrame, value: str = V, k: float = 3.0) -> DataFr
     return out.withColumn("is_outlier", F.coalesce(rule, F.lit(False)))
 
 
+def with_table_wide_iqr(df: DataFrame, value: str = V, k: float = 1.5) -> DataFrame:
+    """Adds table-wide ``lower_fence``, ``upper_fence`` and ``is_outlier``; equal quartiles flag nothing.
+
+    The quartiles are exact, by distributed selection; ``df`` is read for them and again for its rows.
+    """
+    q1, q3 = exact_quantiles(df, value, [0.25, 0.75])
+    spread = None if q1 is None else q3 - q1
+    lower, upper = (None, None) if spread is None else (q1 - k * spread, q3 + k * spread)
+    out = df.withColumn("lower_fence", F.lit(lower).cast("double")).withColumn("upper_fence", F.lit(upper).cast("double"))
+    rule = (F.col(value) < F.col("lower_fence")) | (F.col(value) > F.col("upper_fence"))
+    return out.withColumn("is_outlier", F.coalesce(rule, F.lit(False)) if spread else F.lit(False))
+
+
+def with_table_wide_zscore(df: DataFrame, value: str = V, t: float = 3.0) -> DataFrame:
+    """Adds the signed table-wide ``z`` (sample deviation, NULL where that is 0) and ``is_outlier`` for |z| > t."""
+    mean, deviation = df.agg(F.avg(value), F.stddev_samp(value)).first()
+    z = F.try_divide(F.col(value) - F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
+    return df.withColumn("z", z).withColumn("is_outlier", F.coalesce(F.abs(F.col("z")) > t, F.lit(False)))
+
+
 def with_table_wide_mad_approx(df: DataFrame, value: str = V, k: float = 3.0,
                                accuracy: int = 10000) -> DataFrame:
     """Table-wide MAD rule with approximate quantiles (rank error under 1% of n).

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,21 @@ def run_upload_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
     encodings.write.mode("overwrite").parquet(out["encodings"])
     quarantine.write.mode("overwrite").parquet(out["quarantine"])
     return out
+
+
+def upload_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All uploaded CSV files as one panel in TWh, the newest line for each country and year."""
+    return uploads.upload_panel(read_table(spark, tables_dir, "upload_files")).panel
+
+
+def run_upload_panel(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the panel, the files and lines set aside, and the measures taken as TWh for want of a unit."""
+    made = uploads.upload_panel(read_table(spark, tables_dir, "upload_files"))
+    out = {"upload_panel": made.panel, "files_set_aside": made.files_aside, "lines_set_aside": made.lines_aside,
+           "measures_without_unit": made.unitless}
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in out}
+    for name, df in out.items():
+        df.write.mode("overwrite").parquet(paths[name])
+    if not made.unitless.isEmpty():
+        warnings.warn(f"some measures carry no unit and count as TWh; see {paths['measures_without_unit']}", stacklevel=2)
+    return paths

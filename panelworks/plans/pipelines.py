@@ -4,8 +4,8 @@ Quick pipeline: standard panel, missing blocks, fixed-ceiling outliers
 reported and masked, positional fill, outliers dropped, population and GDP
 ratios, summary reports.
 
-Audited pipeline: exact duplicates removed, hand-kept name corrections,
-schema gate, fingerprint, per-country MAD outliers masked (rows kept),
+Audited pipeline: schema gate, exact duplicates counted, hand-kept name
+corrections, revisions resolved, fingerprint, per-country MAD outliers masked (rows kept),
 gap-limited fill, per-capita ratio, territory codes, findings and an audit
 log of every step's row count.
 
@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from panelworks.operators import (analytics, documents, enrich, integrity, interpolate, outliers, rankings,
                                   validate)
+from panelworks.operators.columns import apply_inferred_units, standardize_columns
 from panelworks.operators.panel import latest_snapshot, standard_panel
-from panelworks.session import materialize
+from panelworks.plans.panel_sql import PANEL_SQL
+from panelworks.session import materialize, run_folder
+from panelworks.sinks.reports import write_cleaned, write_reports
 from panelworks.sources.tables import read_table
 
 V = "total_energy_twh"
@@ -59,12 +62,13 @@ def quick_clean(raw: DataFrame, population: DataFrame | None, gdp: DataFrame | N
                 settings: Settings | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw panel to cleaned TWh panel; returns (cleaned, outlier report).
 
-    Order matters: missing blocks are judged before masking, masked
+    Measures whose name carries no unit are converted by the unit guessed from their largest value. Order
+    matters: missing blocks are judged before masking, masked
     outliers hold their position in the positional fill but are not anchors,
     and they are dropped only after the fill.
     """
     s = settings or Settings()
-    panel = standard_panel(raw, period_range=s.period_range)
+    panel = standard_panel(apply_inferred_units(standardize_columns(raw)), period_range=s.period_range)
     blocks = interpolate.flag_missing_blocks(panel)
     report = outliers.outlier_report(blocks, ceiling=s.fixed_ceiling)
     masked = outliers.mask_outliers(outliers.with_fixed(blocks, ceiling=s.fixed_ceiling), keep_original=None)
@@ -89,25 +93,20 @@ def quick_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quick_cleaning(spark: SparkSession, tables_dir: str, out_dir: str,
                        settings: Settings | None = None) -> dict[str, str]:
-    """Write the cleaned panel and its summary reports; the outlier report even when empty."""
+    """Write the cleaned panel, in key order, and its summary reports; of empty ones only the top and outlier reports."""
     s = settings or Settings()
     cleaned, report = quick_clean(read_table(spark, tables_dir, "energy_raw"),
                                   enrich.population_table(read_table(spark, tables_dir, "population_raw")),
                                   enrich.gdp_table(read_table(spark, tables_dir, "gdp_raw")), s)
     cleaned = materialize(cleaned)
-    reports = {
-        "cleaned": cleaned,
+    written = {"cleaned": write_cleaned(cleaned, f"{out_dir.rstrip('/')}/cleaned")}
+    return written | write_reports({
         "outlier_report": report,
         "top_consumers": rankings.top_consumers(cleaned),
         "growth_rates": analytics.growth_table(cleaned, s.base_year),
         "missing_report": analytics.missing_report(cleaned),
         "quality_summary": analytics.quality_summary(cleaned),
-    }
-    paths = {}
-    for name, df in reports.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    }, out_dir, fmt="parquet")
 
 
 # --- audited pipeline ------------------------------------------------------------
@@ -121,46 +120,43 @@ class AuditedRun:
     fingerprint: DataFrame
 
 
-def _count(df: DataFrame, run_id: str, step: str, metric: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit(run_id).alias("run_id"), F.lit(step).alias("step"), F.lit(metric).alias("metric"), "value")
-
-
 def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFrame | None,
                   population: DataFrame | None, gdp_raw: DataFrame | None,
                   settings: Settings | None = None, run_id: str | None = None,
-                  gate: bool = True) -> AuditedRun:
+                  gate: bool = True, raw_findings: DataFrame | None = None) -> AuditedRun:
     """Raw panel to audited panel with findings and an audit log.
 
     The schema gate runs on the raw table before anything is cleaned.  It stops
     the job on every error that cleaning does not settle; ``resolved_checks``
-    in the settings names those that it does.
+    in the settings names those that it does. ``raw_findings`` are the raw table's schema findings, if
+    they are known already. Exact duplicates are counted on their own; the standard panel collapses them.
     """
     s = settings or Settings()
     spark = raw.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    raw_findings = validate.schema_findings(raw, period_range=s.period_range)
+    if raw_findings is None:
+        raw_findings = materialize(validate.schema_findings(raw, period_range=s.period_range))
     if gate:
         validate.schema_gate(raw_findings, s.resolved_checks)
-    std = validate.drop_exact_duplicates(raw)
+    named = standardize_columns(raw)
     if corrections is not None:
-        std = enrich.map_country_names(std, corrections)
-    panel = materialize(standard_panel(std, period_range=s.period_range))
+        named = enrich.map_country_names(named, corrections)
+    panel = materialize(standard_panel(named, period_range=s.period_range))
     fp = integrity.fingerprint(panel, "panel")
     flagged = outliers.detect(panel, s.outlier_method, "country", mad_k=s.mad_k,
                               k=s.mad_k if s.outlier_method == "mad" else s.iqr_k, t=s.z_threshold,
                               ceiling=s.fixed_ceiling)
-    masked = outliers.mask_outliers(flagged)
-    filled = interpolate.interpolate_gap_limited(masked, max_gap=s.max_gap, min_rows=s.min_years,
-                                                 skip_flags=(3,))
-    out = filled.select("country", "year", "region", "original_twh", V, FLAG)
+    filled = materialize(interpolate.interpolate_gap_limited(
+        outliers.mask_outliers(flagged), max_gap=s.max_gap, min_rows=s.min_years, skip_flags=(3,))
+        .select("country", "year", "region", "original_twh", V, FLAG, "is_outlier"))
+    out = filled.drop("is_outlier")
     if population is not None:
         out = enrich.per_capita(enrich.join_population(out, population))
     if codes is not None:
         out = enrich.attach_iso_codes(out, codes)
-    out = materialize(out)
+    duplicates = validate.duplicate_counts(raw)
     findings = [raw_findings.drop("valid"),
-                validate.row_count_reconciliation(raw, std).select(
+                duplicates.select(
                     F.lit("exact_duplicates").alias("check"), F.lit("info").alias("severity"),
                     F.lit("all columns").alias("subject"), F.col("difference").alias("n_rows")),
                 validate.continuity_gaps(panel, s.max_gap).agg(
@@ -174,7 +170,7 @@ def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFram
                     F.count(F.lit(1)).alias("n")).select(
                     F.lit("structural_break").alias("check"), F.lit("warning").alias("severity"),
                     F.lit(V).alias("subject"), F.col("n").alias("n_rows")),
-                validate.value_range_check(out, V, 0.0, s.plausible_max).select(
+                validate.value_range_check(filled, V, 0.0, s.plausible_max).select(
                     F.lit("value_range").alias("check"),
                     F.when(F.col("valid"), "info").otherwise("warning").alias("severity"),
                     F.lit(V).alias("subject"), (F.col("n_below") + F.col("n_above")).alias("n_rows"))]
@@ -183,21 +179,26 @@ def audited_clean(raw: DataFrame, corrections: DataFrame | None, codes: DataFram
     report = findings[0]
     for f in findings[1:]:
         report = report.unionByName(f)
-    masked_count = masked.agg(F.count_if("is_outlier").cast("double").alias("value")).select(
-        F.lit(run_id).alias("run_id"), F.lit("mask_outliers").alias("step"), F.lit("masked").alias("metric"),
-        "value")
-    filled_count = out.agg(F.count_if(F.col(FLAG) == 1).cast("double").alias("value")).select(
-        F.lit(run_id).alias("run_id"), F.lit("interpolate").alias("step"), F.lit("flag_1_rows").alias("metric"),
-        "value")
     settings_rows = spark.createDataFrame(
         [(run_id, "settings", k, None, str(v)) for k, v in asdict(s).items()],
         "run_id string, step string, metric string, value double, text string")
-    steps = (_count(raw, run_id, "load").unionByName(_count(std, run_id, "remove_duplicates"))
-             .unionByName(_count(panel, run_id, "resolve_revisions")).unionByName(masked_count)
-             .unionByName(filled_count).unionByName(_count(out, run_id, "output"))
-             .withColumn("text", F.lit(None).cast("string")))
-    log = settings_rows.unionByName(steps).withColumn("logged_at", F.current_timestamp())
-    return AuditedRun(out, report, log, fp)
+    rows = F.count(F.lit(1))
+    steps = [_logged(duplicates, load__rows=F.col("rows_before"), remove_duplicates__rows=F.col("rows_after")),
+             _logged(filled.agg(rows.alias("n"), F.count_if("is_outlier").alias("masked"), F.count_if(F.col(FLAG) == 1).alias("filled")),
+                     resolve_revisions__rows=F.col("n"), mask_outliers__masked=F.col("masked"),
+                     interpolate__flag_1_rows=F.col("filled")),
+             _logged(out.agg(rows.alias("n")), output__rows=F.col("n"))]
+    log = settings_rows
+    for counted in steps:
+        log = log.unionByName(counted.withColumn("run_id", F.lit(run_id)), allowMissingColumns=True)
+    return AuditedRun(out, report, log.withColumn("logged_at", F.current_timestamp()), fp)
+
+
+def _logged(one_row: DataFrame, **values) -> DataFrame:
+    """Rows of the audit log from one row of counts; each name is ``step__metric``."""
+    entries = [F.struct(F.lit(step).alias("step"), F.lit(metric).alias("metric"), value.cast("double").alias("value"))
+               for (step, metric), value in ((name.split("__"), v) for name, v in values.items())]
+    return one_row.select(F.inline(F.array(*entries)))
 
 
 AUDITED_TABLES = ("energy_raw", "name_corrections", "territory_codes", "population_raw", "gdp_raw")
@@ -211,8 +212,35 @@ def _audited_inputs(spark: SparkSession, tables_dir: str):
 
 
 def audited_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audited panel."""
-    return audited_clean(*_audited_inputs(spark, tables_dir)).panel
+    """The audited panel with its territory codes and energy per capita."""
+    return audited_clean(*_audited_inputs(spark, tables_dir)).panel.select(
+        "country", F.col("year").cast("int"), "iso_code", V, F.col(FLAG).cast("int"), "population", "energy_per_capita_twh")
+
+
+AUDITED_CLEANING_JOB_SQL = rf"""
+WITH fix AS (SELECT original, normalized FROM name_corrections
+             QUALIFY row_number() OVER (PARTITION BY original ORDER BY added_at DESC, mapping_id DESC) = 1),
+named AS (SELECT r.* REPLACE (coalesce(normalized, r.country) AS country)
+          FROM energy_raw r LEFT JOIN fix ON original = r.country),
+panel AS ({PANEL_SQL.replace("FROM energy_raw", "FROM named")}),
+s AS (SELECT *, median(total_energy_twh) OVER (PARTITION BY country) AS med FROM panel),
+m AS (SELECT *, median(abs(total_energy_twh - med)) OVER (PARTITION BY country) AS mad FROM s),
+k AS (SELECT country, year, coalesce(mad > 0 AND total_energy_twh > med + 3 * mad, false) AS hit,
+             CASE WHEN NOT hit THEN total_energy_twh END AS v, CASE WHEN hit THEN 3 ELSE data_quality_flag END AS flag FROM m),
+a AS (SELECT *, last_value(CASE WHEN v IS NOT NULL THEN year END IGNORE NULLS) OVER up AS y0, last_value(v IGNORE NULLS) OVER up AS v0,
+             first_value(CASE WHEN v IS NOT NULL THEN year END IGNORE NULLS) OVER down AS y1, first_value(v IGNORE NULLS) OVER down AS v1
+      FROM k WINDOW up AS (PARTITION BY country ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    down AS (PARTITION BY country ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+f AS (SELECT country, year, v IS NULL AND flag <> 3 AND coalesce(y1 - y0 <= 4, false) AS fill,
+             CASE WHEN fill THEN v0 + (year - y0) / (y1 - y0) * (v1 - v0) ELSE v END AS v, CASE WHEN fill THEN 1 ELSE flag END AS flag FROM a),
+pop AS (SELECT "Country" AS country, "Year" AS year, CASE WHEN NOT isnan("Population") THEN "Population" END AS population FROM population_raw),
+code AS (SELECT name, min(iso_code) AS iso_code FROM territory_codes GROUP BY name),
+folded AS (SELECT lower(name) AS name, min(iso_code) AS iso_code FROM territory_codes GROUP BY lower(name))
+SELECT f.country, CAST(f.year AS INT) AS year, coalesce(code.iso_code, folded.iso_code) AS iso_code, v AS total_energy_twh,
+       CAST(flag AS INT) AS data_quality_flag, population, v / nullif(population, 0) AS energy_per_capita_twh
+FROM f LEFT JOIN pop ON pop.country = f.country AND pop.year = f.year
+LEFT JOIN code ON code.name = f.country LEFT JOIN folded ON folded.name = lower(f.country)
+"""
 
 
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,20 +255,25 @@ def validation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_audited_cleaning(spark: SparkSession, tables_dir: str, out_dir: str,
                          settings: Settings | None = None) -> dict[str, str]:
-    """Write the audited panel, findings, audit log and integrity report.
+    """Write the audited panel, findings, audit log and integrity report, rows without a usable key and names without a code.
 
     The raw table's schema findings are written first, so they are there when the gate stops the job.
     The integrity report has one dated fingerprint for each input table and one for the standard panel.
     """
     inputs = _audited_inputs(spark, tables_dir)
+    raw, corrections, codes = inputs[:3]
     paths = {"schema_findings": f"{out_dir.rstrip('/')}/schema_findings"}
     period_range = (settings or Settings()).period_range
-    validate.schema_findings(inputs[0], period_range=period_range).write.mode("overwrite").json(paths["schema_findings"])
-    run = audited_clean(*inputs, settings=settings)
+    found = materialize(validate.schema_findings(raw, period_range=period_range))
+    found.write.mode("overwrite").json(paths["schema_findings"])
+    run = audited_clean(*inputs, settings=settings, raw_findings=found)
+    usable = F.col("country").isNotNull() & F.coalesce(F.col("year").between(*period_range), F.lit(False))
     prints = run.fingerprint
     for name in AUDITED_TABLES:
         prints = prints.unionByName(integrity.fingerprint(read_table(spark, tables_dir, name), name))
     tables = {"panel": run.panel, "findings": run.findings, "audit_log": run.audit_log,
+              "rows_without_key": standardize_columns(raw).filter(~usable),
+              "names_without_code": enrich.unmapped_countries(enrich.map_country_names(raw, corrections), codes),
               "integrity": prints.withColumn("created_at", F.current_timestamp())}
     for name, df in tables.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
@@ -256,8 +289,9 @@ def analytics_tables(cleaned: DataFrame, population: DataFrame | None = None,
     """Every analytic table whose input columns exist in ``cleaned``."""
     s = settings or Settings()
     cols = set(cleaned.columns)
-    base = cleaned.select(*[c for c in ("country", "year", "region", V, FLAG) if c in cols]).dropDuplicates(
-        ["country", "year"]) if "population" in cols else cleaned
+    # Repeated lookup keys repeat panel rows; the tables that need no lookup share one row per key.
+    base = materialize(cleaned.select(*[c for c in ("country", "year", "region", V, FLAG) if c in cols]).dropDuplicates(
+        ["country", "year"])) if "population" in cols else cleaned
     growth = analytics.growth_table(base, s.base_year)
     out = {
         "dataset_profile": analytics.dataset_profile(base),
@@ -301,15 +335,16 @@ def analytics_tables(cleaned: DataFrame, population: DataFrame | None = None,
 
 
 def analytics_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue of the analytic tables computed over the cleaned panel: name and row count."""
-    cleaned, _ = quick_clean(read_table(spark, tables_dir, "energy_raw"),
-                             enrich.population_table(read_table(spark, tables_dir, "population_raw")),
-                             enrich.gdp_table(read_table(spark, tables_dir, "gdp_raw")))
-    cleaned = materialize(cleaned)
-    tables = analytics_tables(cleaned)
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows",
-                                                               F.lit(len(df.columns)).alias("n_columns"))
-             for name, df in tables.items()]
+    """Write every analytic table over the cleaned panel and list them: name, rows and columns.
+
+    The tables go to a fresh folder under the session's ``spark.checkpoint.dir``.
+    """
+    paths = run_analytics_suite(spark, tables_dir, run_folder(spark, "analytics"))
+    parts = []
+    for name, path in paths.items():
+        table = spark.read.parquet(path)
+        parts.append(table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(table.columns)).alias("n_columns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -317,11 +352,8 @@ def analytics_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_analytics_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every analytic table as a named Parquet table."""
-    cleaned, _ = quick_clean(read_table(spark, tables_dir, "energy_raw"),
-                             enrich.population_table(read_table(spark, tables_dir, "population_raw")),
-                             enrich.gdp_table(read_table(spark, tables_dir, "gdp_raw")))
-    cleaned = materialize(cleaned)
+    """Write every analytic table as a named Parquet table, all from one materialised panel."""
+    cleaned = materialize(quick_cleaning_job(spark, tables_dir))
     paths = {}
     for name, df in analytics_tables(cleaned).items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"

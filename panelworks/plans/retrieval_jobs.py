@@ -23,8 +23,9 @@ def summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per country: span, latest value, per-capita value and growth."""
-    facts = documents.country_facts(energy_panel(spark, tables_dir), population(spark, tables_dir))
-    return documents.country_documents(facts)
+    panel = energy_panel(spark, tables_dir)
+    facts = documents.country_facts(panel, population(spark, tables_dir))
+    return documents.country_documents(facts, notes=documents.quality_notes(panel))
 
 
 def year_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def panel_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     panel = materialize(energy_panel(spark, tables_dir))
     summary = summary_document(spark, tables_dir).select("doc_type", "text")
-    countries = documents.country_documents(documents.country_facts(panel, population(spark, tables_dir)))
+    countries = documents.country_documents(documents.country_facts(panel, population(spark, tables_dir)),
+                                            notes=documents.quality_notes(panel))
     years = documents.year_documents(panel)
     docs = (summary.unionByName(countries.select(F.lit("country").alias("doc_type"), "country", "text"), allowMissingColumns=True)
             .unionByName(years.select(F.lit("year").alias("doc_type"), "year", "text"), allowMissingColumns=True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelworks.operators import interpolate, outliers, validate
 from panelworks.plans.energy_reports import energy_panel
 from panelworks.plans.panel_sql import with_panel
+from panelworks.session import materialize
 
 V = "total_energy_twh"
 FLAG = "data_quality_flag"
@@ -98,6 +99,26 @@ def outliers_table_wide_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return df.select("country", F.col("year").cast("int"), V)
 
 
+def outliers_table_wide_iqr_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows beyond the interquartile fences or three deviations of the whole panel taken as one group."""
+    panel = materialize(energy_panel(spark, tables_dir).select("country", F.col("year").cast("int"), V))
+    fenced = outliers.with_table_wide_iqr(panel).withColumnRenamed("is_outlier", "iqr_outlier")
+    both = outliers.with_table_wide_zscore(fenced).withColumnRenamed("is_outlier", "zscore_outlier")
+    return both.filter("iqr_outlier OR zscore_outlier").select(*panel.columns, "iqr_outlier", "zscore_outlier", "z")
+
+
+OUTLIERS_TABLE_WIDE_IQR_ZSCORE_SQL = with_panel("""
+, s AS (SELECT quantile_cont(total_energy_twh, 0.25) AS q1, quantile_cont(total_energy_twh, 0.75) AS q3,
+               avg(total_energy_twh) AS mean, nullif(stddev_samp(total_energy_twh), 0) AS sd FROM panel),
+f AS (SELECT country, CAST(year AS INT) AS year, total_energy_twh,
+             coalesce(q3 > q1 AND (total_energy_twh < q1 - 1.5 * (q3 - q1) OR total_energy_twh > q3 + 1.5 * (q3 - q1)), false)
+               AS iqr_outlier,
+             coalesce(abs((total_energy_twh - mean) / sd) > 3, false) AS zscore_outlier, (total_energy_twh - mean) / sd AS z
+      FROM panel, s)
+SELECT * FROM f WHERE iqr_outlier OR zscore_outlier
+""")
+
+
 def outlier_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country MAD outliers set to NULL with flag 3, rows kept."""
     masked = outliers.mask_outliers(outliers.with_mad(energy_panel(spark, tables_dir)))

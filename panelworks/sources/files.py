@@ -7,6 +7,7 @@ with one aggregate pass of ``try_cast`` checks.
 
 from __future__ import annotations
 
+import csv
 import io
 import os
 import warnings
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.columns import standardize_columns
 from panelworks.operators.enrich import gdp_table, population_table
+from panelworks.session import materialize
 from panelworks.sources.uploads import NA_TOKENS
 
+# Cell texts that mean "no value" in CSV files.
+CSV_NA_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "null", "NULL", "nan", "NaN"]
+BROADCAST_FILES = 100_000
 CSV_EXTENSIONS = (".csv", ".txt")
 WORKBOOK_EXTENSIONS = (".xlsx",)
 
@@ -54,19 +59,58 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None,
-             encoding: str = "UTF-8") -> DataFrame:
-    """A headed CSV file or folder with NA tokens as NULL and inferred (or declared) types.
+def _header_lines(spark: SparkSession, paths: str | list[str], encoding: str) -> DataFrame:
+    """The first line of every file: ``_file`` and ``_head``."""
+    lines = spark.read.text(paths).select(F.col("value").cast("binary"), "_metadata.file_path", "_metadata.file_block_start",
+                                          F.monotonically_increasing_id().alias("place"))
+    heads = (lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("_file"))
+             .agg(F.min_by("value", "place").alias("_head")))
+    return heads.withColumn("_head", F.regexp_replace(F.decode("_head", encoding), "^\ufeff|\r$", ""))
+
+
+def _column_names(header_line: str) -> list[str]:
+    """Names in a header line; a blank or repeated one gets its position."""
+    names = []
+    for i, name in enumerate(next(csv.reader([header_line]), [])):
+        names.append(f"_c{i}" if not name else f"{name}{i}" if name in names else name)
+    return names
+
 
-    ``types`` maps column names to Spark SQL types; a cell that does not fit
-    its declared type becomes NULL.
+def _headed(spark: SparkSession, paths: str | list[str], encoding: str, multi_line: bool) -> DataFrame:
+    """All CSV files as text columns, every value under the name that its own file gives the column.
+
+    Header lines are found in one pass over the plain text. Only files whose headers differ need the
+    lookup from file to header, which is broadcast up to ``BROADCAST_FILES`` files.
     """
+    heads = materialize(_header_lines(spark, paths, encoding))
+    layouts = {r["_head"]: _column_names(r["_head"]) for r in heads.select("_head").distinct().orderBy("_head").toLocalIterator()}
+    width = max(map(len, layouts.values()), default=0)
+    if not width:
+        raise ValueError(f"no header line in {paths}")
     reader = spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
-    raw = null_na_tokens(reader.option("inferSchema", False).csv(path))
+    cells = reader.option("multiLine", multi_line).schema(", ".join(f"_f{i} string" for i in range(width))).csv(paths)
+    if len(layouts) == 1:
+        return cells.toDF(*next(iter(layouts.values())))
+    lookup = F.broadcast(heads) if heads.count() <= BROADCAST_FILES else heads
+    cells = cells.withColumn("_path", F.col("_metadata.file_path")).join(lookup, F.col("_path") == F.col("_file"))
+    return cells.select(*[
+        F.coalesce(*[F.when(F.col("_head") == head, F.col(f"_f{names.index(c)}")) for head, names in layouts.items() if c in names])
+        .alias(c) for c in dict.fromkeys(c for names in layouts.values() for c in names)])
+
+
+def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None, encoding: str = "UTF-8",
+             multi_line: bool = False) -> DataFrame:
+    """A headed CSV file or folder with NA tokens as NULL and inferred (or declared) types.
+
+    Files may order their columns differently. ``types`` maps column names to Spark SQL types; a cell
+    that does not fit its declared type becomes NULL, and so does NaN.  The declared columns come first.
+    With ``multi_line`` quoted texts may hold line breaks; each file is then read by one task.
+    """
+    raw = null_na_tokens(_headed(spark, path, encoding, multi_line), CSV_NA_TOKENS)
     if types is None:
         return infer_types(raw)
-    return raw.select(*[F.expr(f"try_cast(`{c}` AS {types[c]})").alias(c) if c in types else F.col(f"`{c}`")
-                        for c in raw.columns])
+    declared = [F.expr(f"try_cast(`{c}` AS {t})").alias(c) for c, t in types.items() if c in raw.columns]
+    return raw.select(*declared, *[F.col(f"`{c}`") for c in raw.columns if c not in types])
 
 
 def read_csv_encoded(spark: SparkSession, path: str) -> DataFrame:
@@ -80,19 +124,13 @@ def read_csv_encoded(spark: SparkSession, path: str) -> DataFrame:
     groups = {True: [], False: []}
     for r in files.toLocalIterator():
         groups[bool(r["utf8"])].append(r["path"])
-    parts = []
-    for utf8, paths in groups.items():
-        if paths:
-            reader = spark.read.option("header", True).option("escape", '"')
-            parts.append(null_na_tokens(reader.option("encoding", "UTF-8" if utf8 else "ISO-8859-1").csv(paths)))
+    parts = [null_na_tokens(_headed(spark, paths, "UTF-8" if utf8 else "ISO-8859-1", False))
+             for utf8, paths in groups.items() if paths]
     if not parts:
         raise FileNotFoundError(path)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    first = out.columns[0]
-    if first.startswith("﻿"):
-        out = out.withColumnRenamed(first, first[1:])
     return infer_types(out)
 
 

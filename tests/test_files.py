@@ -117,3 +117,14 @@ def test_read_cleaned_takes_first_existing(spark):
     assert df.count() == 1
     with pytest.raises(FileNotFoundError):
         files.read_cleaned(spark, [os.path.join(d, "a")])
+
+
+def test_folder_with_two_column_orders(spark):
+    d = _tmp()
+    # Made-up files for the test: other column orders, a column of its own, a quoted line break and a token look-alike.
+    for name, text in {"a.csv": 'country,year,v\n"A\nB",2000,1.5\n', "b.csv": "v,country,year\n2.5,Na,2001\n", "c.csv": "year,w\nNULL,x\n"}.items():
+        with open(os.path.join(d, name), "w") as f:
+            f.write(text)
+    got = files.read_csv(spark, d, {"country": "string", "year": "int", "v": "double"}, multi_line=True)
+    assert got.columns == ["country", "year", "v", "w"]
+    assert {tuple(r) for r in got.collect()} == {("A\nB", 2000, 1.5, None), ("Na", 2001, 2.5, None), (None, None, None, "x")}
