@@ -204,7 +204,8 @@ def _logged(one_row: DataFrame, **values) -> DataFrame:
 AUDITED_TABLES = ("energy_raw", "name_corrections", "territory_codes", "population_raw", "gdp_raw")
 
 
-def _audited_inputs(spark: SparkSession, tables_dir: str):
+def audited_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """The tables of one folder that :func:`audited_clean` takes, in its order."""
     return (read_table(spark, tables_dir, "energy_raw"), read_table(spark, tables_dir, "name_corrections"),
             read_table(spark, tables_dir, "territory_codes"),
             enrich.population_table(read_table(spark, tables_dir, "population_raw")),
@@ -213,7 +214,7 @@ def _audited_inputs(spark: SparkSession, tables_dir: str):
 
 def audited_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audited panel with its territory codes and energy per capita."""
-    return audited_clean(*_audited_inputs(spark, tables_dir)).panel.select(
+    return audited_clean(*audited_inputs(spark, tables_dir)).panel.select(
         "country", F.col("year").cast("int"), "iso_code", V, F.col(FLAG).cast("int"), "population", "energy_per_capita_twh")
 
 
@@ -245,12 +246,12 @@ LEFT JOIN code ON code.name = f.country LEFT JOIN folded ON folded.name = lower(
 
 def run_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The settings and each step's row counts of one audited run."""
-    return audited_clean(*_audited_inputs(spark, tables_dir)).audit_log
+    return audited_clean(*audited_inputs(spark, tables_dir)).audit_log
 
 
 def validation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All schema, GDP, series and integrity findings of one audited run in one table."""
-    return audited_clean(*_audited_inputs(spark, tables_dir), gate=False).findings
+    return audited_clean(*audited_inputs(spark, tables_dir), gate=False).findings
 
 
 def run_audited_cleaning(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -260,7 +261,7 @@ def run_audited_cleaning(spark: SparkSession, tables_dir: str, out_dir: str,
     The raw table's schema findings are written first, so they are there when the gate stops the job.
     The integrity report has one dated fingerprint for each input table and one for the standard panel.
     """
-    inputs = _audited_inputs(spark, tables_dir)
+    inputs = audited_inputs(spark, tables_dir)
     raw, corrections, codes = inputs[:3]
     paths = {"schema_findings": f"{out_dir.rstrip('/')}/schema_findings"}
     period_range = (settings or Settings()).period_range

@@ -123,7 +123,7 @@ def test_quick_cleaning_laws(spark, small_dir):
 
 
 def test_audited_cleaning_laws(spark, small_dir):
-    out = pipelines.audited_cleaning_job(spark, small_dir)
+    out = pipelines.audited_clean(*pipelines.audited_inputs(spark, small_dir)).panel
     # Supplied rows may already carry any code; only the rows this job changed are checked.
     masked = out.filter("original_twh IS NOT NULL AND total_energy_twh IS NULL")
     assert masked.filter("data_quality_flag <> 3").count() == 0

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelworks.operators import outliers
+from panelworks.operators.quantiles import exact_quantiles
 
 
 def _frame(spark, values, country="A"):
@@ -72,3 +74,11 @@ def test_mask_keeps_rows(spark):
     row = masked.filter("original_twh = 1000").first()
     assert row["total_energy_twh"] is None and row["data_quality_flag"] == 3
     assert masked.count() == 5
+
+
+def test_exact_quantiles_with_heavily_repeated_values(spark):
+    values = [float(v) for v in [7] * 600 + [3] * 300 + list(range(100))]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.02, 0.3, 0.41, 0.95, 1.0]
+    got = exact_quantiles(df, "x", probs, accuracy=50, max_candidates=5)
+    assert got == pytest.approx(list(np.quantile(values, probs)))
