@@ -6,6 +6,9 @@ Ranks are hashes. Positions are first grouped by the ``SEED`` bytes that start t
 drop out. The rest are grouped by all the bytes that any string over them can reach: whatever follows an
 equal place is repeated as a whole. Only where a repeat begins or ends are single strings of the full
 length compared.
+
+Bytes that start in very many different surroundings, such as a stock phrase, would fill one task. They are
+told apart early, and their strings are spread one by one.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from panelworks.llm.frames import text_key
 from panelworks.session import materialize
 
 SEED = 32
-PLACE = np.dtype([("doc", "<i8"), ("at", "<i4")])
+KNOWN, OPEN, CROWDED = range(3)
+STRINGS_AT_ONCE = 250_000
+SAMPLES = ["bucket", "seeds", "around", "docs", "at", "crowded", "known_docs", "known_at", "spare_docs", "spare_at"]
 SPANS = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                     StructField("n_spans", LongType()), StructField("kept", BinaryType())])
 
@@ -71,10 +76,18 @@ def _by_surroundings(docs: np.ndarray, at: np.ndarray, seeds: np.ndarray, around
     return order, new_seed, new_seed | _heads(around[order])
 
 
-def _sample(buckets: int, length: int):
+def _nth_surroundings(new_seed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted rows, the number of their seed and how many other surroundings of it stand before theirs."""
+    seed, kind = np.cumsum(new_seed) - 1, np.cumsum(first)
+    return seed, kind - kind[np.flatnonzero(new_seed)][seed]
+
+
+def _sample(buckets: int, length: int, most_kinds: int):
     """Sampled places of a batch of texts, packed per bucket of seeds.
 
-    Of places with equal surroundings in the batch, all but the first are known to be repeated.
+    Of places with equal surroundings in the batch, all but the first are known to be repeated. A seed with more than
+    ``most_kinds`` different surroundings is crowded: only so many of its places go to its bucket. Places that
+    need no bucket (``known``, ``spare``) travel on a row of their own.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,30 +96,51 @@ def _sample(buckets: int, length: int):
                 continue
             docs = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
             at, seeds, around = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
-            order, _, first = _by_surroundings(docs, at, seeds, around)
-            repeated = np.zeros(len(order), bool)
-            repeated[order[~first]] = True
-            out = []
-            for bucket, rows in _split(seeds, buckets):
-                new, old = rows[~repeated[rows]], rows[repeated[rows]]
-                out.append((bucket, seeds[new].tobytes(), around[new].tobytes(), docs[new].tobytes(),
-                            at[new].astype("<i4").tobytes(), docs[old].tobytes(), at[old].astype("<i4").tobytes()))
-            yield pd.DataFrame(out, columns=["bucket", "seeds", "around", "docs", "at", "old_docs", "old_at"])
+            order, new_seed, first = _by_surroundings(docs, at, seeds, around)
+            spare = first & (_nth_surroundings(new_seed, first)[1] >= most_kinds)
+            listed, spare, known = order[first & ~spare], order[spare], order[~first]
+            crowded = np.unique(seeds[spare])
+            crowds = {bucket: crowded[rows].tobytes() for bucket, rows in _split(crowded, buckets)}
+            pack = lambda rows: (docs[rows].tobytes(), at[rows].astype("<i4").tobytes())
+            out = [(bucket, seeds[listed[rows]].tobytes(), around[listed[rows]].tobytes(), *pack(listed[rows]),
+                    crowds.get(bucket, b""), b"", b"", b"", b"") for bucket, rows in _split(seeds[listed], buckets)]
+            if len(known) or len(spare):
+                out.append((int(docs[0] % buckets), b"", b"", b"", b"", b"", *pack(known), *pack(spare)))
+            yield pd.DataFrame(out, columns=SAMPLES)
     return run
 
 
-def _rank(group: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket: places whose surroundings stand earlier, and places to compare string by string (``open``)."""
-    column = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-    docs, at = column("docs", "<i8"), column("at", "<i4")
-    order, new_seed, first = _by_surroundings(docs, at, column("seeds", "<u8"), column("around", "<u8"))
-    seed = np.cumsum(new_seed) - 1
-    several = np.bincount(seed, weights=first)[seed] > 1 if len(seed) else np.empty(0, bool)
-    known, open_ = order[~first], order[first & several]
-    return pd.DataFrame({
-        "doc": np.concatenate((column("old_docs", "<i8"), docs[known], docs[open_])),
-        "at": np.concatenate((column("old_at", "<i4"), at[known], at[open_])),
-        "open": np.repeat([False, True], [len(group_old := column("old_at", "<i4")) + len(known), len(open_)])})
+def _rank(most_kinds: int):
+    """Of one bucket: every place with the step that settles it.
+
+    ``KNOWN``: its surroundings stand earlier. ``OPEN``: its strings are compared with others of its seed.
+    ``CROWDED``: its seed has too many different surroundings for one task.
+    """
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        column = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
+        docs, at, seeds = column("docs", "<i8"), column("at", "<i4"), column("seeds", "<u8")
+        order, new_seed, first = _by_surroundings(docs, at, seeds, column("around", "<u8"))
+        seed, _ = _nth_surroundings(new_seed, first)
+        kinds = np.bincount(seed, weights=first)[seed] if len(seed) else np.empty(0)
+        crowded = (kinds > most_kinds) | np.isin(seeds[order], column("crowded", "<u8"))
+        known, spread, open_ = order[~first], order[first & crowded], order[first & ~crowded & (kinds > 1)]
+        old, spare = column("known_at", "<i4"), column("spare_at", "<i4")
+        return pd.DataFrame({
+            "doc": np.concatenate((column("known_docs", "<i8"), docs[known], docs[open_], column("spare_docs", "<i8"), docs[spread])),
+            "at": np.concatenate((old, at[known], at[open_], spare, at[spread])),
+            "step": np.repeat([KNOWN, OPEN, CROWDED], [len(old) + len(known), len(open_), len(spare) + len(spread)])})
+    return run
+
+
+def _own_strings(data: np.ndarray, places: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """Seed, first and last start of the strings that are compared for each place: those in which its seed is the smallest."""
+    seeds = window_hashes(data, SEED)
+    lowest = running(seeds, length - SEED + 1, np.minimum)
+    for at in places:
+        low = max(0, at - (length - SEED))
+        own = np.flatnonzero(lowest[low:at + 1] == seeds[at])
+        if len(own):
+            yield seeds[at], low + int(own[0]), low + int(own[-1])
 
 
 def _open_strings(buckets: int, length: int):
@@ -116,18 +150,13 @@ def _open_strings(buckets: int, length: int):
             keys, docs, starts, sizes, parts = [], [], [], [], []
             for doc, text, places in zip(batch["doc"], batch["text"], batch["open"]):
                 data = _bytes_of(text)
-                seeds = window_hashes(data, SEED)
-                lowest = running(seeds, length - SEED + 1, np.minimum)
                 raw = data.tobytes()
-                for at in places:
-                    low = max(0, at - (length - SEED))
-                    own = np.flatnonzero(lowest[low:at + 1] == seeds[at])
-                    if len(own):
-                        keys.append(seeds[at])
-                        docs.append(doc)
-                        starts.append(low + int(own[0]))
-                        parts.append(raw[starts[-1]:low + int(own[-1]) + length])
-                        sizes.append(len(parts[-1]))
+                for seed, start, last in _own_strings(data, places, length):
+                    keys.append(seed)
+                    docs.append(doc)
+                    starts.append(start)
+                    parts.append(raw[start:last + length])
+                    sizes.append(len(parts[-1]))
             docs, starts, sizes = np.array(docs, "<i8"), np.array(starts, "<i4"), np.array(sizes, "<i4")
             yield pd.DataFrame(
                 [(bucket, docs[rows].tobytes(), starts[rows].tobytes(), sizes[rows].tobytes(), b"".join([parts[i] for i in rows]))
@@ -136,6 +165,36 @@ def _open_strings(buckets: int, length: int):
     return run
 
 
+def _single_strings(length: int):
+    """The place and 128-bit hash of every string of the crowded places."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text, places in zip(batch["doc"], batch["text"], batch["crowded"]):
+                data = _bytes_of(text)
+                chosen = np.zeros(len(data) - length + 1, bool)
+                for _, start, last in _own_strings(data, places, length):
+                    chosen[start:last + 1] = True
+                hashes, checks = window_hashes(data, length), window_hashes(data, length, 1)
+                starts = np.flatnonzero(chosen)
+                for at in range(0, len(starts), STRINGS_AT_ONCE):
+                    some = starts[at:at + STRINGS_AT_ONCE]
+                    yield pd.DataFrame({"a": hashes[some].view(np.int64), "b": checks[some].view(np.int64),
+                                        "doc": doc, "at": some.astype(np.int32)})
+    return run
+
+
+def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """``doc`` and ``again``: where strings of crowded places start that also start earlier.
+
+    The earliest place of each string is found by a minimum, which Spark combines before it moves rows.
+    """
+    strings = materialize(texts.mapInPandas(_single_strings(length), "a long, b long, doc long, at int"))
+    place = F.struct("doc", "at")
+    firsts = (strings.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where(F.col("first") != F.col("last")).drop("last"))
+    return strings.join(firsts, ["a", "b"]).where(place != F.col("first")).groupBy("doc").agg(F.collect_list("at").alias("again"))
+
+
 def _compare(length: int):
     """Of one bucket: the spans covered by strings of the full length that stand earlier."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -163,11 +222,11 @@ def _compare(length: int):
 
 
 def _cut(length: int):
-    """What is left of each text, given its repeated places and spans."""
+    """What is left of each text, given its repeated places, spans and starts of single strings."""
     @F.pandas_udf(SPANS)
-    def cut(text: pd.Series, places: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, places: pd.Series, spans: pd.Series, strings: pd.Series) -> pd.DataFrame:
         out = []
-        for whole, at, some in zip(text, places, spans):
+        for whole, at, some, again in zip(text, places, spans, strings):
             data = _bytes_of(whole)
             steps = np.zeros(len(data) + 1, np.int32)
             if at is not None and len(at):
@@ -177,6 +236,10 @@ def _cut(length: int):
             for span in some if some is not None else ():
                 steps[span["start"]] += 1
                 steps[span["stop"]] -= 1
+            if again is not None and len(again):
+                again = np.asarray(again, np.int64)
+                np.add.at(steps, again, 1)
+                np.add.at(steps, again + length, -1)
             gone = np.cumsum(steps[:-1]) > 0
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
@@ -184,8 +247,10 @@ def _cut(length: int):
     return cut
 
 
-def _numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``docs`` with its columns renamed to ``c0``, ``c1`` and so on, beside ``text`` and a unique ``doc`` in the order of the ids.
+def _numbered(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """All rows, and one row for each different document.
+
+    Both are ``docs`` with its columns renamed to ``c0``, ``c1`` and so on, beside ``text`` and a unique ``doc`` in the order of the ids.
 
     ``doc`` is the id itself where ids are unique. Otherwise rows are numbered by id (a missing one last) and text, and
     fully equal texts under one id share a number.
@@ -194,37 +259,49 @@ def _numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), *others)
     clashes = rows.groupBy("doc").agg(F.count("*").alias("n")).where((F.col("n") > 1) | F.col("doc").isNull())
     if clashes.isEmpty():
-        return rows.where(F.col("doc").isNotNull())
+        rows = rows.where(F.col("doc").isNotNull())
+        return rows, rows
     named = rows.withColumn("name", text_key(F.col("text"))).withColumnRenamed("doc", "old")
     numbers = materialize(named.select(F.col("old").alias("id"), F.col("name").alias("known")).distinct()
                           .orderBy(F.col("id").asc_nulls_last(), "known").withColumn("doc", F.monotonically_increasing_id()))
-    return (named.join(numbers, F.col("old").eqNullSafe(F.col("id")) & (F.col("name") == F.col("known")))
+    rows = (named.join(numbers, F.col("old").eqNullSafe(F.col("id")) & (F.col("name") == F.col("known")))
             .drop("old", "id", "name", "known"))
+    return rows, rows.dropDuplicates(["doc"])
 
 
-def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
+                        most_in_batch: int = 64, most_in_task: int = 100_000) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) to ``docs``.
 
     A byte goes if a string of ``length`` bytes over it also starts earlier: in a document with a smaller id, or
     further up in the same one. Strings are judged on the input. Matches never cross documents; NULL counts as
     empty, and texts shorter than ``length`` stay whole. Of rows with one id, equal ones count as one document.
+
+    The two limits do not change the result. Where ``SEED`` equal bytes stand in more different surroundings than
+    ``most_in_batch`` in one batch of texts, or ``most_in_task`` in all, their strings are compared by a shuffle of
+    single strings and not in one task.
     """
     if length < SEED:
         raise ValueError(f"length must be at least {SEED}")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _numbered(docs, doc_id, text)
-    samples = rows.select("doc", "text").mapInPandas(
-        _sample(buckets, length),
-        "bucket int, seeds binary, around binary, docs binary, at binary, old_docs binary, old_at binary")
-    places = samples.groupBy("bucket").applyInPandas(_rank, "doc long, at int, open boolean")
-    by_doc = materialize(places.groupBy("doc").agg(
-        F.collect_list(F.when(~F.col("open"), F.col("at"))).alias("known"),
-        F.collect_list(F.when(F.col("open"), F.col("at"))).alias("open")))
-    # Both joins need the texts by document. With the same columns on both sides, Spark moves them once.
-    opened = rows.join(by_doc.where(F.size("open") > 0).hint("shuffle_hash"), "doc").drop("known").mapInPandas(
+    rows, texts = _numbered(docs, doc_id, text)
+    samples = texts.select("doc", "text").mapInPandas(
+        _sample(buckets, length, most_in_batch), ", ".join(f"{c} {'binary' if c != 'bucket' else 'int'}" for c in SAMPLES))
+    places = samples.groupBy("bucket").applyInPandas(_rank(most_in_task), "doc long, at int, step int")
+    by_doc = materialize(places.groupBy("doc").agg(*[
+        F.collect_list(F.when(F.col("step") == step, F.col("at"))).alias(name)
+        for step, name in ((KNOWN, "known"), (OPEN, "open"), (CROWDED, "crowded"))]))
+    # The joins need the texts by document. With the same columns on both sides, Spark moves them once.
+    opened = texts.join(by_doc.where(F.size("open") > 0).hint("shuffle_hash"), "doc").drop("known", "crowded").mapInPandas(
         _open_strings(buckets, length), "bucket int, docs binary, starts binary, sizes binary, bytes binary")
     spans = (opened.groupBy("bucket").applyInPandas(_compare(length), "doc long, start int, stop int")
              .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     joined = rows.join(by_doc.select("doc", "known").hint("shuffle_hash"), "doc", "left").join(spans.hint("shuffle_hash"), "doc", "left")
+    crowded = by_doc.where(F.size("crowded") > 0).select("doc", "crowded")
+    if crowded.isEmpty():
+        joined = joined.withColumn("again", F.lit(None).cast("array<int>"))
+    else:
+        again = _repeated_strings(texts.select("doc", "text").join(crowded.hint("shuffle_hash"), "doc"), length)
+        joined = joined.join(again.hint("shuffle_hash"), "doc", "left")
     kept = [F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c not in SPANS.names]
-    return joined.withColumn("cut", _cut(length)("text", "known", "spans")).select(*kept, "cut.*")
+    return joined.withColumn("cut", _cut(length)("text", "known", "spans", "again")).select(*kept, "cut.*")

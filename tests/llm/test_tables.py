@@ -81,13 +81,31 @@ def test_repeated_spans(odd_docs, no_docs):
     assert repeated_spans.drop_repeated_spans(no_docs).count() == 0
 
 
-def test_repeated_spans_with_repeated_and_missing_ids(clashing_docs):
+def test_repeated_spans_with_repeated_and_missing_ids(spark, clashing_docs):
     rows = repeated_spans.drop_repeated_spans(clashing_docs).collect()
     assert len(rows) == clashing_docs.count()
-    # Everything that goes still stands somewhere in what is left or in an equal row.
-    left = {(r.doc_id, r.text): r.n_removed for r in rows}
-    long = [k for k in left if k[1] and len(k[1]) > 100]
-    assert all(any(left[k] < len(k[1].encode()) for k in long if k[1] == text) for _, text in long[:1])
+    # Equal rows count as one document, ids come in order with the missing one last, and nothing goes altogether.
+    removed = {(r.doc_id, r.text or ""): r.n_removed for r in rows}
+    assert all(removed[r.doc_id, r.text or ""] == r.n_removed for r in rows)
+    first = {}
+    for doc_id, text in sorted(removed, key=lambda k: (k[0] is None, k[0] or 0)):
+        first.setdefault(text, []).append(removed[doc_id, text])
+    assert all(gone[1:] == [len(text.encode())] * (len(gone) - 1) for text, gone in first.items() if len(text) >= 100)
+    lone = spark.createDataFrame([(1, "".join(map(str, range(200))))] * 3, "doc_id long, text string")
+    assert [r.n_removed for r in repeated_spans.drop_repeated_spans(lone).collect()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("limits", [(64, 100_000), (2, 100_000), (1, 1), (64, 3)])
+def test_repeated_spans_in_many_surroundings(spark, limits):
+    rng = random.Random(1)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, other = letters(90), letters(150)
+    texts = [(i, letters(rng.randint(0, 120)) + "".join(
+        rng.choice([phrase, other, phrase[:50], other[20:140]]) + letters(rng.choice([0, 1, 5, 40, 120]))
+        for _ in range(rng.randint(0, 4)))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    result = repeated_spans.drop_repeated_spans(docs, most_in_batch=limits[0], most_in_task=limits[1])
+    assert [bytes(r.kept) for r in sorted(result.collect(), key=lambda r: r.doc_id)] == plain_spans(texts, 100)
 
 
 def test_repeated_lines(odd_docs, no_docs):
