@@ -28,7 +28,10 @@ from panelworks.session import materialize
 SEED = 32
 KNOWN, OPEN, CROWDED = range(3)
 STRINGS_AT_ONCE = 250_000
+STRING = np.dtype([("hash", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("at", "<i4")])
+SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 SAMPLES = ["bucket", "seeds", "around", "docs", "at", "crowded", "known_docs", "known_at", "spare_docs", "spare_at"]
+LEFT = ["bucket", "docs", "starts", "sizes", "bytes", "strings", "spans"]
 SPANS = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
                     StructField("n_spans", LongType()), StructField("kept", BinaryType())])
 
@@ -143,12 +146,54 @@ def _own_strings(data: np.ndarray, places: np.ndarray, length: int) -> Iterator[
             yield seeds[at], low + int(own[0]), low + int(own[-1])
 
 
+def _earlier(strings: np.ndarray) -> np.ndarray:
+    """Which of the strings also stand at a smaller place. A place listed twice is no repeat."""
+    order = np.lexsort((strings["at"], strings["doc"], strings["check"], strings["hash"]))
+    heads = _heads(strings["hash"][order], strings["check"][order])
+    first = strings[order[np.maximum.accumulate(np.where(heads, np.arange(len(order)), 0))]]
+    again = np.zeros(len(order), bool)
+    again[order] = (strings["doc"][order] != first["doc"]) | (strings["at"][order] != first["at"])
+    return again
+
+
+def _covered(strings: np.ndarray, length: int) -> np.ndarray:
+    """The spans that the strings cover; those that start side by side share one."""
+    rows = strings[np.lexsort((strings["at"], strings["doc"]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows["doc"][1:] != rows["doc"][:-1]) | (rows["at"][1:] > rows["at"][:-1] + 1)
+    spans = np.empty(int(new.sum()), SPAN)
+    spans["doc"], spans["start"] = rows["doc"][new], rows["at"][new]
+    spans["stop"] = rows["at"][np.append(new[1:], True)[:len(rows)]] + length
+    return spans
+
+
+def _strings_at(data: np.ndarray, doc: np.ndarray, at: np.ndarray, where: np.ndarray, length: int) -> np.ndarray:
+    """The strings of ``data`` at ``where``, which stand at ``doc`` and ``at`` in the corpus."""
+    strings = np.empty(len(where), STRING)
+    strings["doc"], strings["at"] = doc, at
+    for family, name in enumerate(("hash", "check")):
+        strings[name] = window_hashes(data, length, family)[where]
+    return strings
+
+
 def _open_strings(buckets: int, length: int):
-    """The bytes around every open place that its own strings span, packed per bucket of seeds."""
+    """What is left to compare of a batch of texts.
+
+    For open places, the bytes that their own strings span go to the bucket of their seed. For crowded places,
+    every string goes to a bucket of its own hash; those that stand earlier in the batch are settled here (``spans``).
+    """
+    def singles(strings: list[np.ndarray]) -> pd.DataFrame:
+        strings = np.concatenate(strings)
+        again = _earlier(strings)
+        new = strings[~again]
+        out = [(bucket, b"", b"", b"", b"", new[rows].tobytes(), b"") for bucket, rows in _split(new["hash"], buckets)]
+        out.append((int(strings["doc"][0] % buckets), b"", b"", b"", b"", b"", _covered(strings[again], length).tobytes()))
+        return pd.DataFrame(out, columns=LEFT)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, docs, starts, sizes, parts = [], [], [], [], []
-            for doc, text, places in zip(batch["doc"], batch["text"], batch["open"]):
+            keys, docs, starts, sizes, parts, strings = [], [], [], [], [], []
+            for doc, text, places, crowded in zip(batch["doc"], batch["text"], batch["open"], batch["crowded"]):
                 data = _bytes_of(text)
                 raw = data.tobytes()
                 for seed, start, last in _own_strings(data, places, length):
@@ -157,89 +202,56 @@ def _open_strings(buckets: int, length: int):
                     starts.append(start)
                     parts.append(raw[start:last + length])
                     sizes.append(len(parts[-1]))
+                if len(crowded):
+                    chosen = np.zeros(len(data), bool)
+                    for _, start, last in _own_strings(data, crowded, length):
+                        chosen[start:last + 1] = True
+                    at = np.flatnonzero(chosen)
+                    if len(at):
+                        strings.append(_strings_at(data, doc, at, at, length))
+                    if sum(map(len, strings)) > STRINGS_AT_ONCE:
+                        yield singles(strings)
+                        strings = []
+            if strings:
+                yield singles(strings)
             docs, starts, sizes = np.array(docs, "<i8"), np.array(starts, "<i4"), np.array(sizes, "<i4")
             yield pd.DataFrame(
-                [(bucket, docs[rows].tobytes(), starts[rows].tobytes(), sizes[rows].tobytes(), b"".join([parts[i] for i in rows]))
-                 for bucket, rows in _split(np.array(keys, np.uint64), buckets)] if keys else [],
-                columns=["bucket", "docs", "starts", "sizes", "bytes"])
+                [(bucket, docs[rows].tobytes(), starts[rows].tobytes(), sizes[rows].tobytes(), b"".join([parts[i] for i in rows]),
+                  b"", b"") for bucket, rows in _split(np.array(keys, np.uint64), buckets)] if keys else [], columns=LEFT)
     return run
 
 
-def _single_strings(length: int):
-    """The place and 128-bit hash of every string of the crowded places."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text, places in zip(batch["doc"], batch["text"], batch["crowded"]):
-                data = _bytes_of(text)
-                chosen = np.zeros(len(data) - length + 1, bool)
-                for _, start, last in _own_strings(data, places, length):
-                    chosen[start:last + 1] = True
-                hashes, checks = window_hashes(data, length), window_hashes(data, length, 1)
-                starts = np.flatnonzero(chosen)
-                for at in range(0, len(starts), STRINGS_AT_ONCE):
-                    some = starts[at:at + STRINGS_AT_ONCE]
-                    yield pd.DataFrame({"a": hashes[some].view(np.int64), "b": checks[some].view(np.int64),
-                                        "doc": doc, "at": some.astype(np.int32)})
-    return run
-
-
-def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """``doc`` and ``again``: where strings of crowded places start that also start earlier.
-
-    The earliest place of each string is found by a minimum, which Spark combines before it moves rows.
-    """
-    strings = materialize(texts.mapInPandas(_single_strings(length), "a long, b long, doc long, at int"))
-    place = F.struct("doc", "at")
-    firsts = (strings.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(F.col("first") != F.col("last")).drop("last"))
-    return strings.join(firsts, ["a", "b"]).where(place != F.col("first")).groupBy("doc").agg(F.collect_list("at").alias("again"))
-
-
 def _compare(length: int):
     """Of one bucket: the spans covered by strings of the full length that stand earlier."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        docs, starts, sizes = (np.frombuffer(b"".join(group[c]), kind)
-                               for c, kind in (("docs", "<i8"), ("starts", "<i4"), ("sizes", "<i4")))
+        docs, starts, sizes, strings, spans = (np.frombuffer(b"".join(group[c]), kind) for c, kind in (
+            ("docs", "<i8"), ("starts", "<i4"), ("sizes", "<i4"), ("strings", STRING), ("spans", SPAN)))
         data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
         counts = sizes - length + 1
         part = np.repeat(np.arange(len(sizes)), counts)
         offset = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
         where = np.repeat(np.cumsum(sizes.astype(np.int64)) - sizes, counts) + offset
-        doc, at = docs[part], starts[part] + offset
-        hashes, checks = window_hashes(data, length)[where], window_hashes(data, length, 1)[where]
-        order = np.lexsort((at, doc, checks, hashes))
-        again = np.zeros(len(order), bool)
-        # A place sampled twice lists the same string twice; that is no repeat.
-        head = np.maximum.accumulate(np.where(_heads(hashes[order], checks[order]), np.arange(len(order)), 0))
-        first = order[head]
-        again[order] = (doc[order] != doc[first]) | (at[order] != at[first])
-        rows = np.flatnonzero(again)
-        breaks = np.flatnonzero((np.diff(part[rows]) != 0) | (np.diff(offset[rows]) != 1)) + 1
-        begin, end = rows[np.concatenate(([0], breaks)).astype(int)] if len(rows) else rows, rows[
-            np.concatenate((breaks, [len(rows)])).astype(int) - 1] if len(rows) else rows
-        return pd.DataFrame({"doc": doc[begin], "start": at[begin].astype(np.int32), "stop": (at[end] + length).astype(np.int32)})
+        opened = _strings_at(data, docs[part], starts[part] + offset, where, length)
+        found = np.concatenate((spans, *[_covered(some[_earlier(some)], length) for some in (opened, strings)]))
+        return pd.DataFrame({name: found[name] for name in SPAN.names})
     return run
 
 
 def _cut(length: int):
-    """What is left of each text, given its repeated places, spans and starts of single strings."""
+    """What is left of each text, given its repeated places and where repeated spans start and stop."""
     @F.pandas_udf(SPANS)
-    def cut(text: pd.Series, places: pd.Series, spans: pd.Series, strings: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, places: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         out = []
-        for whole, at, some, again in zip(text, places, spans, strings):
+        for whole, at, begin, end in zip(text, places, starts, stops):
             data = _bytes_of(whole)
             steps = np.zeros(len(data) + 1, np.int32)
             if at is not None and len(at):
                 at = np.asarray(at, np.int64)
                 np.add.at(steps, np.maximum(at - (length - SEED), 0), 1)
                 np.add.at(steps, np.minimum(at + length, len(data)), -1)
-            for span in some if some is not None else ():
-                steps[span["start"]] += 1
-                steps[span["stop"]] -= 1
-            if again is not None and len(again):
-                again = np.asarray(again, np.int64)
-                np.add.at(steps, again, 1)
-                np.add.at(steps, again + length, -1)
+            if begin is not None:
+                np.add.at(steps, np.asarray(begin, np.int64), 1)
+                np.add.at(steps, np.asarray(end, np.int64), -1)
             gone = np.cumsum(steps[:-1]) > 0
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
@@ -247,6 +259,11 @@ def _cut(length: int):
     return cut
 
 
+def _schema(columns: list[str]) -> str:
+    """A bucket number and packed arrays."""
+    return ", ".join(f"{c} {'int' if c == 'bucket' else 'binary'}" for c in columns)
+
+
 def _numbered(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
     """All rows, and one row for each different document.
 
@@ -278,30 +295,23 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     empty, and texts shorter than ``length`` stay whole. Of rows with one id, equal ones count as one document.
 
     The two limits do not change the result. Where ``SEED`` equal bytes stand in more different surroundings than
-    ``most_in_batch`` in one batch of texts, or ``most_in_task`` in all, their strings are compared by a shuffle of
-    single strings and not in one task.
+    ``most_in_batch`` in one batch of texts, or ``most_in_task`` in all, their strings are compared one by one in many
+    tasks and not together in one.
     """
     if length < SEED:
         raise ValueError(f"length must be at least {SEED}")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, texts = _numbered(docs, doc_id, text)
-    samples = texts.select("doc", "text").mapInPandas(
-        _sample(buckets, length, most_in_batch), ", ".join(f"{c} {'binary' if c != 'bucket' else 'int'}" for c in SAMPLES))
+    samples = texts.select("doc", "text").mapInPandas(_sample(buckets, length, most_in_batch), _schema(SAMPLES))
     places = samples.groupBy("bucket").applyInPandas(_rank(most_in_task), "doc long, at int, step int")
     by_doc = materialize(places.groupBy("doc").agg(*[
         F.collect_list(F.when(F.col("step") == step, F.col("at"))).alias(name)
         for step, name in ((KNOWN, "known"), (OPEN, "open"), (CROWDED, "crowded"))]))
-    # The joins need the texts by document. With the same columns on both sides, Spark moves them once.
-    opened = texts.join(by_doc.where(F.size("open") > 0).hint("shuffle_hash"), "doc").drop("known", "crowded").mapInPandas(
-        _open_strings(buckets, length), "bucket int, docs binary, starts binary, sizes binary, bytes binary")
+    # Both joins need the texts by document. With the same columns on both sides, Spark moves them once.
+    left = by_doc.where((F.size("open") > 0) | (F.size("crowded") > 0))
+    opened = texts.join(left.hint("shuffle_hash"), "doc").drop("known").mapInPandas(_open_strings(buckets, length), _schema(LEFT))
     spans = (opened.groupBy("bucket").applyInPandas(_compare(length), "doc long, start int, stop int")
-             .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+             .groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
     joined = rows.join(by_doc.select("doc", "known").hint("shuffle_hash"), "doc", "left").join(spans.hint("shuffle_hash"), "doc", "left")
-    crowded = by_doc.where(F.size("crowded") > 0).select("doc", "crowded")
-    if crowded.isEmpty():
-        joined = joined.withColumn("again", F.lit(None).cast("array<int>"))
-    else:
-        again = _repeated_strings(texts.select("doc", "text").join(crowded.hint("shuffle_hash"), "doc"), length)
-        joined = joined.join(again.hint("shuffle_hash"), "doc", "left")
     kept = [F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c not in SPANS.names]
-    return joined.withColumn("cut", _cut(length)("text", "known", "spans", "again")).select(*kept, "cut.*")
+    return joined.withColumn("cut", _cut(length)("text", "known", "starts", "stops")).select(*kept, "cut.*")
