@@ -1,16 +1,21 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-Each rule compares one measure of the text with a cutoff. Per stratum (a language, say)
-and rule, cutoffs are tested from the loosest to the strictest on documents labelled good:
-a cutoff holds if an exact binomial test shows that it rejects at most the allowed share of
-them. Testing stops at the first that fails, which needs no correction along the list; the
-level is divided by the number of strata and rules (Bonferroni).
+Each rule compares one measure of the text with a cutoff. Per stratum (a language, say), all
+rules tighten together along one fixed list of steps, from the loosest to the strictest, on
+documents labelled good: a step holds if an exact binomial test shows that all rules together
+reject at most the allowed share of them. Testing stops at the first step that fails, which
+needs no correction along the list; the level is divided by the number of strata (Bonferroni).
+
+A rule that does not suit a language would end the common list early for all others. So half of the
+level goes to a second set of cutoffs, which tests every rule by itself with its part of the
+share. That takes more labels. Both sets hold at once, and the one that got further counts.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -105,29 +110,65 @@ def controlled_cutoffs(good: DataFrame, measured: str, stratum: str, rules: tupl
     probability ``1 - level``, no stratum loses more than ``share`` of its good documents to all rules together.
     The table has a row per stratum; a NULL stratum is one too.
     """
-    values = good.select(F.col(stratum).alias("stratum"), f"{measured}.*").where("n_words > 0")
-    over = [F.array(*[F.sum(F.expr(f"cast(coalesce({r.measure} > {c}D, false) as long)")) for c in r.cutoffs])
-            for r in rules]
-    counts = materialize(values.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*over).alias("rejected")))
-    each = level / max(1, counts.count() * len(rules))
-    allowed = share / len(rules)
+    steps = common_steps(rules)
+    over = [[F.expr(f"coalesce({r.measure} > {c}D, false)") for c in r.cutoffs] for r in rules]
+    first = F.array_min(F.array(*[F.when(over[r][i], at) for at, (r, i) in enumerate(steps)]))
+    values = (good.select(F.col(stratum).alias("stratum"), f"{measured}.*").where("n_words > 0")
+              .withColumn("first_step", first))
+    counts = materialize(values.groupBy("stratum").agg(
+        F.count("*").alias("n"),
+        F.array(*[F.count_if(F.col("first_step") <= at) for at in range(len(steps))]).alias("together"),
+        F.array(*[F.array(*[F.count_if(c) for c in one]) for one in over]).alias("alone")))
+    sizes = {r.n: r.strata for r in counts.groupBy("n").agg(F.count("*").alias("strata")).collect()}
+    part = share / len(rules)
+    fewest, each = testable(sizes, share, level / 2)
+    fewest_alone, each_alone = testable(sizes, part, level / 2 / len(rules))
     lists = [list(map(float, r.cutoffs)) for r in rules]
 
     @F.pandas_udf("array<double>")
-    def strictest(n: pd.Series, rejected: pd.Series) -> pd.Series:
-        def one(total, by_rule):
-            found = []
-            for cutoffs, bad in zip(lists, by_rule):
-                best = None
-                for cutoff, k in zip(cutoffs, bad):
-                    if binomial_cdf(int(k), int(total), allowed) > each:
-                        break
-                    best = cutoff
-                found.append(best)
-            return found
-        return pd.Series([one(*x) for x in zip(n, rejected)], dtype=object)
-
-    return counts.select("stratum", strictest("n", "rejected").alias("cutoffs"))
+    def strictest(n: pd.Series, together: pd.Series, alone: pd.Series) -> pd.Series:
+        def one(total, by_step, by_rule):
+            common, own = [0] * len(lists), [0] * len(lists)
+            if total >= fewest:
+                for r, i in steps[:steps_that_hold(by_step, total, share, each)]:
+                    common[r] = i + 1
+            if total >= fewest_alone:
+                own = [steps_that_hold(rejected, total, part, each_alone) for rejected in by_rule]
+            return [cutoffs[taken - 1] if taken else None for cutoffs, taken in zip(lists, max(common, own, key=sum))]
+        return pd.Series([one(*x) for x in zip(n, together, alone)], dtype=object)
+
+    return counts.select("stratum", strictest("n", "together", "alone").alias("cutoffs"))
+
+
+def common_steps(rules: tuple[Rule, ...]) -> list[tuple[int, int]]:
+    """Numbers of rule and cutoff in the order of the common list: by how far along its rule's own list a cutoff stands."""
+    steps = [(r, i) for r, rule in enumerate(rules) for i in range(len(rule.cutoffs))]
+    return sorted(steps, key=lambda s: ((s[1] + 1) / len(rules[s[0]].cutoffs), s[0]))
+
+
+def testable(sizes: dict[int, int], share: float, level: float) -> tuple[float, float]:
+    """The fewest documents with which a stratum is tested, and the level of each test.
+
+    ``sizes`` has the number of strata by their number of documents. Strata too small to prove anything, even
+    if no document is rejected, take no part of the level. Only sizes decide on this, so the level stays exact.
+    """
+    fewest, each, strata = math.inf, 0.0, 0
+    for n in sorted(sizes, reverse=True):
+        strata += sizes[n]
+        if (1.0 - share) ** n > level / strata:
+            break
+        fewest, each = n, level / strata
+    return fewest, each
+
+
+def steps_that_hold(rejected: Iterable[int], total: int, share: float, level: float) -> int:
+    """How many steps, from the first on, are proven to reject at most ``share``; ``rejected`` counts documents by step."""
+    held = 0
+    for k in rejected:
+        if binomial_cdf(int(k), int(total), share) > level:
+            break
+        held += 1
+    return held
 
 
 def passes(measured: str, cutoffs: str, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -82,6 +82,31 @@ def test_cutoffs_reject_junk_and_respect_the_risk(spark):
     assert all(i in kept or r for i, r in ((i, next(x.base_failed for x in judged if x.doc_id == i)) for i, _, _ in few))
 
 
+def test_a_few_hundred_labels_prove_cutoffs(spark):
+    # Measures made up for the test: ordinary prose, junk full of symbols, and many languages with a single label.
+    prose, junk = (100, 500, 0, 9, 0, 0), (100, 500, 90, 9, 0, 0)
+    rows = [(i, lang, prose) for i, lang in enumerate(["de", "en", "es", "fr"] * 300)]
+    rows += [(5000 + i, lang, junk) for i, lang in enumerate(["de", "en", "es", "fr"] * 5)]
+    rows += [(6000 + i, f"x{i}", prose) for i in range(40)]
+    docs = spark.createDataFrame(rows, f"doc_id long, lang string, measures struct<{', '.join(f'{m}: long' for m in quality_rules.MEASURES)}>")
+    judged = quality_rules.judge(docs, docs.selectExpr("doc_id", "int(measures.n_symbols = 0) AS quality")).collect()
+    assert all(r.kept == (r.measures.n_symbols == 0) for r in judged)
+
+
+def test_a_rule_that_does_not_suit_a_language_leaves_the_others_at_work(spark):
+    # Made up for the test: a language written without spaces, whose words are whole sentences.
+    good = spark.range(3000).selectExpr("'zz' AS lang", "named_struct('n_words', 100L, 'word_chars', 2500L, 'n_symbols', 0L, "
+                                        "'n_lines', 9L, 'n_dup_lines', 0L, 'n_repeat_words', 0L) AS m")
+    (row,) = quality_rules.controlled_cutoffs(good, "m", "lang").collect()
+    assert row.cutoffs == [None, -4.0, 0.01, 0.2, 0.1]
+
+
+def test_strata_without_enough_labels_take_no_part_of_the_level():
+    assert quality_rules.testable({214: 1, 47: 1, 30: 2}, 0.02, 0.05) == (214, 0.05)
+    assert quality_rules.testable({307: 2, 190: 1}, 0.02, 0.05) == (307, 0.025)
+    assert quality_rules.testable({30: 4}, 0.02, 0.05) == (math.inf, 0.0)
+
+
 def plain_print(text, shingle):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
