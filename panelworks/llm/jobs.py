@@ -46,7 +46,7 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that stand earlier in the corpus."""
+    """Every document without the passages that stand earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents")
     return line_dedup.drop_repeated_lines(docs)
 

@@ -1,73 +1,116 @@
-"""Removal of passages of three or more lines that an earlier document, or the same one, already has.
+"""Removal of passages that an earlier document, or the same one, already has.
 
-Every run of three consecutive lines is a window. Windows overlap, so a longer repeated
-passage shows as a chain of repeated windows, whose lines together are its lines.
+Texts are cut into parts: their lines, and within a line its sentences. Every run of three
+consecutive parts is a window, and so are one or two parts that are as long as a passage by
+themselves, and a whole text of fewer than three parts. Windows overlap, so a longer repeated
+passage shows as a chain of repeated windows, whose parts together are its text.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelworks.llm.frames import bound_batches, packed, text_key
 
 WINDOW = 3
+#: One or two parts of at least so many characters are a passage.
+LONG = 250
+#: Places where a part starts: after a line feed, and after a sentence. Its last characters must hold no other end
+#: mark, so that abbreviations and initials ("Proc. Natl. Acad.") are not taken for sentences. Only the line itself
+#: decides on its parts, so that equal lines have equal ones.
+PART_START = (r"""(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?…]["”’»)]?[ \t]{1,2})(?<=[^.!?…\n]{20}[.!?…]["”’»)]?[ \t]{1,2})"""
+              r"""|(?<=[。！？])(?=\S)(?<=[^。！？\n]{8}[。！？])""")
+
+
+def text_parts(text: Column) -> Column:
+    """The lines and sentences of a text, each with the white space after it; joined they are the text."""
+    return F.split(text, PART_START)
 
 
 def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per window that has a letter or digit: its 128-bit hash, document and first line.
+    """One row per window that has a letter or digit: its 128-bit hash, document, first part and number of parts.
 
-    The line array is made once per document, and only hashes leave the row.
+    White space at the end of a part does not count. The array of parts is made once per document, and only hashes leave the row.
     """
-    lines = docs.select(F.col(doc_id).alias("_doc"), text_key(F.col(text)).alias("_text"),
-                        F.split(F.col(text), "\n").alias("_lines")).where(F.size("_lines") >= WINDOW)
-    run = ", ".join(f"_lines[i + {k}]" for k in range(WINDOW))
-    filled = f"rlike(concat({run}), '[\\\\p{{L}}\\\\p{{N}}]')"
-    hashes = (f"transform(sequence(0, size(_lines) - {WINDOW}), i -> named_struct('line', i, 'filled', {filled}, "
-              f"'a', xxhash64({run}), 'b', xxhash64('second', {run})))")
-    return (lines.select("_doc", "_text", F.expr(f"inline({hashes})")).where("filled").drop("filled"))
+    parts = docs.where(F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("_doc"), _name(text).alias("_text"),
+        F.transform(text_parts(F.col(text)), lambda part: F.rtrim(part, F.lit(" \t\r\n"))).alias("_parts"))
+
+    def window(n: int, counts: str) -> str:
+        run = ", ".join(f"_parts[i + {k}]" for k in range(n))
+        return (f"CASE WHEN i + {n} <= size(_parts) AND ({counts}) THEN named_struct('part', i, 'n', {n}, "
+                f"'filled', rlike(concat({run}), '[\\\\p{{L}}\\\\p{{N}}]'), 'a', xxhash64({n}, {run}), 'b', xxhash64('second', {n}, {run})) END")
+
+    one, two = "length(_parts[i])", "length(_parts[i + 1])"
+    windows = [window(1, f"size(_parts) = 1 OR {one} >= {LONG}"),
+               window(2, f"size(_parts) = 2 OR ({one} < {LONG} AND {two} < {LONG} AND {one} + {two} >= {LONG})"),
+               window(WINDOW, "true")]
+    found = f"flatten(transform(sequence(0, size(_parts) - 1), i -> array({', '.join(windows)})))"
+    return parts.select("_doc", "_text", F.expr(f"inline_outer({found})")).where("filled").drop("filled")
+
+
+def _name(text: str) -> Column:
+    """``text_key`` as 16 bytes, never NULL."""
+    return F.coalesce(F.unhex(text_key(F.col(text))), F.lit(b""))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document with repeated passages, the sorted numbers of the lines to remove.
+def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document with repeated passages, the sorted numbers of the parts to remove.
 
-    A window is repeated if the same three lines start earlier: in a document with a smaller
+    A window is repeated if the same parts start earlier: in a document with a smaller
     id (NULL ids come last, equal ids are ordered by a hash of the text), or further up.
-    Fully equal rows count as one document. Columns: ``_doc``, ``_text`` (see ``text_key``), ``_removed``.
+    Fully equal rows count as one document. Columns: ``_doc``, ``_text`` (a hash of the text), ``_removed``.
     """
-    windows = _windows(docs, doc_id, text)
-    place = F.struct(F.col("_doc").isNull().alias("no_id"), "_doc", "_text", "line")
+    # Both uses of the windows read the same columns of one shuffle, so that windows are made and moved once.
+    windows = _windows(docs, doc_id, text).where("a IS NOT NULL AND b IS NOT NULL").repartition("a", "b")
+    place = F.struct(F.col("_doc").isNull().alias("no_id"), "_doc", "_text", "part", "n")
     first = (windows.groupBy("a", "b").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
              .where(F.col("_first") != F.col("_last")).select("a", "b", "_first"))
     later = windows.join(first, ["a", "b"]).where(place != F.col("_first"))
-    covered = F.flatten(F.collect_set(F.array(*[F.col("line") + k for k in range(WINDOW)])))
+    covered = F.flatten(F.collect_set(F.sequence("part", F.col("part") + F.col("n") - 1)))
     return later.groupBy("_doc", "_text").agg(F.sort_array(F.array_distinct(covered)).alias("_removed"))
 
 
-@F.pandas_udf(StringType())
-def without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
-    """The text without the lines whose numbers are given; NULL for a NULL text."""
+@F.pandas_udf(StructType([StructField("text", StringType()), StructField("lines", IntegerType())]))
+def without_parts(parts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    """The text without the parts whose numbers are given, and how many lines lost some; NULL without parts."""
     def one(whole, numbers):
         if whole is None:
-            return None
+            return None, 0
         gone = set(numbers.tolist())
-        return "\n".join(line for i, line in enumerate(whole.split("\n")) if i not in gone)
-    return pd.Series([one(t, r) for t, r in zip(text, removed)], dtype=object)
+        lines, kept, lost, shorter = [], [], False, 0
+        for i, part in enumerate(whole):
+            if i in gone:
+                lost = True
+            else:
+                kept.append(part)
+            if part.endswith("\n") or i == len(whole) - 1:
+                if kept:
+                    line = "".join(kept)
+                    lines.append(line.rstrip() if i in gone else line.removesuffix("\n"))
+                shorter += lost
+                kept, lost = [], False
+        return "\n".join(lines), shorter
+    return pd.DataFrame([one(p, r) for p, r in zip(parts, removed)], columns=["text", "lines"])
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace ``text`` by what is left without repeated passages and add ``removed_lines``.
 
-    Documents with fewer than three lines, empty ones and NULL texts stay as they are. A document
-    made up of repeated passages only keeps an empty text. Lines keep their order and spelling.
+    ``removed_lines`` counts the lines that went or lost sentences. Texts without a letter or digit and NULL texts
+    stay as they are. A document made up of repeated passages only, such as a copy, keeps an empty text. What is left
+    keeps its order and spelling.
     """
     bound_batches(docs.sparkSession)
-    removed = repeated_lines(docs, doc_id, text).hint("shuffle_hash")
+    removed = repeated_parts(docs, doc_id, text).hint("shuffle_hash")
     results = [text, "removed_lines"]
-    joined = packed(docs, ["removed_lines"], _id=F.col(doc_id), _own=text_key(F.col(text)), _whole=F.col(text)).join(
+    joined = packed(docs, ["removed_lines"], _id=F.col(doc_id), _own=_name(text), _whole=F.col(text)).join(
         removed, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_own") == F.col("_text")), "left")
-    left = F.coalesce(without_lines(F.when(F.col("_removed").isNotNull(), F.col("_whole")), "_removed"), "_whole")
-    return joined.select(*[left.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in results[1:]],
-                         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"))
+    parts = F.when(F.col("_removed").isNotNull(), text_parts(F.col("_whole")))
+    left = joined.withColumn("_left", without_parts(parts, "_removed"))
+    return left.select(*[F.coalesce("_left.text", "_whole").alias(c) if c == text else F.col(f"row.`{c}`")
+                         for c in docs.columns if c not in results[1:]],
+                       F.coalesce("_left.lines", F.lit(0)).alias("removed_lines"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -108,24 +109,77 @@ def test_repeated_spans_in_many_surroundings(spark, limits):
     assert [bytes(r.kept) for r in sorted(result.collect(), key=lambda r: r.doc_id)] == plain_spans(texts, 100)
 
 
-def test_repeated_lines(odd_docs, no_docs):
-    rows = sorted(((r.doc_id, r.text) for r in odd_docs.collect()), key=lambda r: r[0])
-    seen, want = set(), {}
+def plain_parts(text):
+    """Lines, cut after sentences whose last 20 characters have no other end mark."""
+    parts = []
+    for line in text.split("\n"):
+        start = 0
+        for end in re.finditer(r"[.!?] {1,2}(?=\S)", line):
+            if end.start() >= 20 and not re.search("[.!?]", line[end.start() - 20:end.start()]):
+                parts.append((line[start:end.end()], False))
+                start = end.end()
+        parts.append((line[start:], True))
+    return parts
+
+
+def plain_passages_removed(rows):
+    """What is left of each text, with texts in the order of their ids."""
+    seen, left = set(), {}
     for doc_id, text in rows:
-        lines = (text or "").split("\n")
+        parts = plain_parts(text or "")
+        keys = [part.rstrip(" \t\r\n") for part, _ in parts]
         gone = set()
-        for i in range(len(lines) - 2):
-            window = tuple(lines[i:i + 3])
-            if any(c.isalnum() for line in window for c in line):
-                gone |= {i, i + 1, i + 2} if window in seen else set()
-                seen.add(window)
-        want[doc_id] = text if not gone else "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        for i in range(len(keys)):
+            for n in (1, 2, 3):
+                window = tuple(keys[i:i + n])
+                long = sum(map(len, window)) >= 250 and (n == 1 or max(map(len, window)) < 250)
+                if len(window) == n and (n == 3 or n == len(keys) or long) and any(c.isalnum() for key in window for c in key):
+                    gone |= set(range(i, i + n)) if window in seen else set()
+                    seen.add(window)
+        lines, line = [], []
+        for i, (part, last) in enumerate(parts):
+            line += [part] if i not in gone else []
+            if last:
+                lines += ["".join(line).rstrip() if i in gone else "".join(line)] if line else []
+                line = []
+        left[doc_id] = text if not gone else "\n".join(lines)
+    return left
+
+
+def test_repeated_lines(odd_docs, no_docs):
+    rows = sorted(((r.doc_id, r.text) for r in odd_docs.collect()), key=lambda r: r[0])
     result = line_dedup.drop_repeated_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "removed_lines"]
-    assert {r.doc_id: r.text for r in result.collect()} == want
+    assert {r.doc_id: r.text for r in result.collect()} == plain_passages_removed(rows)
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_passages_within_lines_and_copies_of_short_texts(spark):
+    # Texts made up for the test.
+    passage = "The river rises in the hills above. It crosses the plain in wide bends.  It meets the sea near the old port."
+    names = "He wrote to Proc. Natl. Acad. Sci. about it"
+    texts = [f"A first look at the whole valley. {passage}", f"Quite another way to begin a text. {passage} And some more words to end it.",
+             "One line\nand a second", "One line\nand a second", "One line\nand a third", names, names + " twice", "word " * 60, "x\n" + "word " * 60 + "\ny"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    want = dict(enumerate((t, 0) for t in texts)) | {
+        1: ("Quite another way to begin a text. And some more words to end it.", 1), 3: ("", 2), 8: ("x\ny", 1)}
+    assert got == want
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_repeated_passages_of_sentences(spark, seed):
+    rng = random.Random(seed)
+    pool = [" ".join(rng.choice("river stone walks under green".split()) for _ in range(rng.choice([1, 3, 6, 12, 40]))) + rng.choice(".!?,")
+            for _ in range(60)]
+    texts = []
+    for i in range(150):
+        at = rng.randrange(55)
+        texts.append((i, "".join(s + rng.choice([" ", " ", "  ", "\n"]) for s in [*rng.sample(pool, 3), *pool[at:at + rng.randint(0, 5)]])))
+    result = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.text for r in result.collect()} == plain_passages_removed(texts)
+
+
 def test_mix_meets_targets(spark, clashing_docs, no_docs):
     rng = random.Random(2)
     rows = [(i, rng.choice("aaaabbc"), rng.randint(0, 40)) for i in range(4000)] + [(i, None, 1) for i in range(5)]
