@@ -3,7 +3,7 @@
 A long text is cut into windows that overlap. Each window is split into pre-tokens on its
 own. The pattern looks only ahead, so where a window and the one before it start a pre-token
 at the same place, they agree from there on; the text is cut there, and every piece is encoded
-by itself. The ids equal those of the whole text encoded at once.
+by itself. No cut follows white space, which the pattern splits by what comes after it. The ids equal those of the whole text encoded at once.
 """
 
 from __future__ import annotations
@@ -123,12 +123,15 @@ def window_texts(text: str, window: int, overlap: int) -> list[str]:
 
 
 def pretoken_starts(part: str, window: int, overlap: int, pattern: str) -> tuple[list[int], list[int]]:
-    """Where pre-tokens start in the first ``overlap`` characters, and in those after ``window``, counted from there."""
+    """Where pre-tokens start in the first ``overlap`` characters, and in those after ``window``, counted from there.
+
+    The latter leave out starts after white space: a piece that ends there would take a run of it as one pre-token.
+    """
     head, tail = [], []
     for match in regex.finditer(pattern, part):
         at = match.start()
         if at < overlap:
             head.append(at)
-        if at >= window:
+        if at >= window and not part[at - 1].isspace():
             tail.append(at - window)
     return head, tail

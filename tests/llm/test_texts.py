@@ -36,6 +36,16 @@ def test_windows_do_not_change_ids_and_bytes_come_back(clashing_docs, bpe, windo
         assert bytes(r.back) == (r.text or "").encode()
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_multi_50k", "byte_bpe_50k"])
+def test_windows_that_start_after_white_space(spark, vocabulary):
+    bpe = byte_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], f"{vocabulary}.tiktoken"))
+    texts = ["".join("some words here and there, up to a gap in the line of text"[:64 - len(gap)].ljust(64 - len(gap), "x") + gap
+                     for _ in range(6)) + "end" for gap in ("\n\n", " \u00a0", "\u00a0\u00a0", "\n\n\n", " \t", "  ")]
+    encoded = bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string"), window=64, overlap=24)
+    whole = byte_bpe._encoding(bpe._file.value, byte_bpe.SPLIT_PATTERN)
+    assert {r.text: r.token_ids for r in encoded.collect()} == {t: whole.encode_ordinary(t) for t in texts}
+
+
 def test_empty_tables(no_docs, spark, bpe):
     assert bpe.encode(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
