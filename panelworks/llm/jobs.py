@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.llm import byte_bpe, line_dedup, mixing, quality_rules, repeated_spans, sharding, simhash, url_filters
+from panelworks.llm import (byte_bpe, lexical_search, line_dedup, mixing, quality_rules, repeated_spans, sharding,
+                            shingle_join, simhash, url_filters)
 from panelworks.llm.frames import bound_batches
 from panelworks.session import materialize
 from panelworks.sources.tables import read_table
@@ -112,6 +113,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles and the smallest id among the documents that share most of them."""
+    return shingle_join.similar_texts(read_table(spark, tables_dir, "documents"))
+
+
+def searched_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that share most of its weighted terms."""
+    found = lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                                  query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def vocabulary_file() -> str:
     """The multilingual byte-level vocabulary in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
