@@ -4,11 +4,11 @@ The default encoder is lexical and runs in the JVM (tokenise, hash term
 counts, L2-normalise).  A caller may pass any batch encoder instead; it runs
 as an Arrow-batched iterator UDF.
 
-Search is exact.  Queries and corpus are cut into blocks of bounded size;
-each (query block, corpus block) pair meets in one grouped task that computes
-distances with matrix operations and emits only its ``k`` best per query, so
-neither all pairs nor an unbounded group ever materialise.  A window group
-limit then merges the per-block winners.
+Search is exact.  The corpus is cut into zones around centres, and a query visits
+only those that can hold one of its neighbours.  A zone's queries and vectors meet in
+blocks of bounded size; each grouped task computes distances with matrix operations and
+emits only its ``k`` best per query, so neither all pairs nor an unbounded group ever
+materialise.  A window group limit then merges the winners.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from panelworks.operators.metric_index import ZoneMap, build_zones
+from panelworks.session import materialize
+
 HASH_DIMS = 512
 BLOCK_ROWS = 4096
+ZONE_ROWS = 512
 
 # Prompt that frames the retrieved context for a question; {context} and
 # {question} are filled per question.
@@ -158,31 +162,57 @@ def _block_topk(k: int, exclude_same_id: bool):
     return run
 
 
+def _search_zones(routed: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, exclude_same_id: bool, block_rows: int) -> DataFrame:
+    """The ``k`` best of every query in each zone that it is routed to.
+
+    Crowded zones are cut into blocks of about ``block_rows`` rows on both sides, and every two of them meet in one task.
+    """
+    asked = dict(routed.groupBy("zone").count().collect())
+    parts = [(int(z), math.ceil(asked[z] / block_rows), math.ceil(int(n) / block_rows))
+             for z, n in zip(zones.zone, zones.rows) if z in asked]
+    sizes = F.broadcast(routed.sparkSession.createDataFrame(parts, "zone int, q_parts int, c_parts int"))
+    q = (routed.join(sizes, "zone").withColumn("qb", F.pmod(F.xxhash64("qid"), "q_parts"))
+         .select("zone", "qid", "qv", "qb", F.explode(F.expr("sequence(0L, c_parts - 1L)")).alias("cb")))
+    c = (zoned.join(sizes, "zone").withColumn("cb", F.pmod(F.xxhash64("cid"), "c_parts"))
+         .select("zone", "cid", "cv", "cb", F.explode(F.expr("sequence(0L, q_parts - 1L)")).alias("qb")))
+    return (q.groupBy("zone", "qb", "cb").cogroup(c.groupBy("zone", "qb", "cb"))
+            .applyInPandas(_block_topk(k, exclude_same_id), "qid long, cid long, dist double"))
+
+
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_id: str = "question_id",
                        corpus_id: str = "vec_id", query_vec: str = "embedding", corpus_vec: str = "embedding",
-                       exclude_same_id: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       exclude_same_id: bool = False, block_rows: int = BLOCK_ROWS, zone_rows: int = ZONE_ROWS) -> DataFrame:
     """For each query, the ``k`` corpus rows with the smallest squared Euclidean distance.
 
     Output ``(question_id, rank, vec_id, dist)``; ties go to the smaller corpus
     id.  With ``exclude_same_id`` a row is never its own neighbour (for a table
     searched against itself).  Vectors are compared as doubles.
+
+    A query is first compared with the zone around it. Its ``k`` best there rule out most other zones (see
+    ``metric_index``), and only the rest is searched. Of equal corpus vectors only the ``k + 1`` smallest ids can be
+    neighbours, so no more are indexed.
     """
-    nq = queries.count()
-    nc = corpus.count()
-    bq = max(1, math.ceil(nq / block_rows))
-    bc = max(1, math.ceil(nc / block_rows))
-    q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qv"))
-    q = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)).cast("int"))
-    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
-    c = corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("cv"))
-    c = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(bc)).cast("int"))
-    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    per_block = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-                 .applyInPandas(_block_topk(k, exclude_same_id), "qid long, cid long, dist double"))
-    w = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("cid").asc())
-    best = per_block.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return best.select(F.col("qid").alias("question_id"), F.col("rank").cast("int"),
-                       F.col("cid").alias("vec_id"), "dist")
+    q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qv")).where("qv IS NOT NULL")
+    c = corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("cv")).where("cv IS NOT NULL")
+    equal = Window.partitionBy(F.xxhash64("cv"), "cv").orderBy("cid")
+    distinct = c.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+    zoned, zones = build_zones(materialize(distinct), zone_rows)
+    best = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("cid").asc())
+
+    def top(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+
+    if zones is None:
+        found = q.sparkSession.createDataFrame([], "qid long, cid long, dist double")
+    else:
+        homes = materialize(q.withColumn("zone", zones.home(F.col("qv"))))
+        first = materialize(top(_search_zones(homes, zoned, zones, k, exclude_same_id, block_rows)).drop("rank"))
+        limits = first.groupBy("qid").agg(F.when(F.count("*") == k, F.max("dist")).alias("limit"))
+        far = F.coalesce("limit", F.lit(float("inf")))
+        routed = materialize(homes.join(limits, "qid", "left").select(
+            "qid", "qv", F.explode(zones.others(F.col("qv"), F.col("zone"), far)).alias("zone")))
+        found = first.union(_search_zones(routed, zoned, zones, k, exclude_same_id, block_rows))
+    return top(found).select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("cid").alias("vec_id"), "dist")
 
 
 def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame, template: str = PROMPT_TEMPLATE,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelworks.operators.columns import standardize_columns
 from panelworks.operators.enrich import gdp_table, population_table
 from panelworks.session import materialize
+from panelworks.sources.csv_records import csv_records, file_lines
 from panelworks.sources.uploads import NA_TOKENS
 
 # Cell texts that mean "no value" in CSV files.
@@ -59,13 +60,13 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def _header_lines(spark: SparkSession, paths: str | list[str], encoding: str) -> DataFrame:
-    """The first line of every file: ``_file`` and ``_head``."""
-    lines = spark.read.text(paths).select(F.col("value").cast("binary"), "_metadata.file_path", "_metadata.file_block_start",
-                                          F.monotonically_increasing_id().alias("place"))
-    heads = (lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("_file"))
-             .agg(F.min_by("value", "place").alias("_head")))
-    return heads.withColumn("_head", F.regexp_replace(F.decode("_head", encoding), "^\ufeff|\r$", ""))
+def _header_lines(spark: SparkSession, paths: str | list[str], encoding: str | None) -> DataFrame:
+    """The first line of every file: ``_file`` and ``_head``. Without an encoding, headers are UTF-8 if valid, else Latin-1."""
+    first = file_lines(spark, paths).withColumn("place", F.monotonically_increasing_id()).where("start = 0")
+    heads = first.groupBy(F.col("file").alias("_file")).agg(F.min_by("line", "place").alias("_head"))
+    text = F.decode("_head", encoding) if encoding else F.when(
+        F.is_valid_utf8(F.col("_head").cast("string")), F.decode("_head", "UTF-8")).otherwise(F.decode("_head", "ISO-8859-1"))
+    return heads.withColumn("_head", F.regexp_replace(text, "^\ufeff|\r$", ""))
 
 
 def _column_names(header_line: str) -> list[str]:
@@ -76,7 +77,7 @@ def _column_names(header_line: str) -> list[str]:
     return names
 
 
-def _headed(spark: SparkSession, paths: str | list[str], encoding: str, multi_line: bool) -> DataFrame:
+def _headed(spark: SparkSession, paths: str | list[str], encoding: str | None, multi_line: bool) -> DataFrame:
     """All CSV files as text columns, every value under the name that its own file gives the column.
 
     Header lines are found in one pass over the plain text. Only files whose headers differ need the
@@ -87,12 +88,17 @@ def _headed(spark: SparkSession, paths: str | list[str], encoding: str, multi_li
     width = max(map(len, layouts.values()), default=0)
     if not width:
         raise ValueError(f"no header line in {paths}")
-    reader = spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
-    cells = reader.option("multiLine", multi_line).schema(", ".join(f"_f{i} string" for i in range(width))).csv(paths)
+    schema = ", ".join(f"_f{i} string" for i in range(width))
+    if multi_line or not encoding:
+        parsed = F.from_csv("record", schema, {"escape": '"', "multiLine": "true"})
+        cells = csv_records(spark, paths, encoding).select(F.col("file").alias("_path"), parsed.alias("cells")).select("_path", "cells.*")
+    else:
+        cells = spark.read.option("header", True).option("encoding", encoding).option("escape", '"').schema(schema).csv(paths)
+        cells = cells.withColumn("_path", F.col("_metadata.file_path"))
     if len(layouts) == 1:
-        return cells.toDF(*next(iter(layouts.values())))
+        return cells.drop("_path").toDF(*next(iter(layouts.values())))
     lookup = F.broadcast(heads) if heads.count() <= BROADCAST_FILES else heads
-    cells = cells.withColumn("_path", F.col("_metadata.file_path")).join(lookup, F.col("_path") == F.col("_file"))
+    cells = cells.join(lookup, F.col("_path") == F.col("_file"))
     return cells.select(*[
         F.coalesce(*[F.when(F.col("_head") == head, F.col(f"_f{names.index(c)}")) for head, names in layouts.items() if c in names])
         .alias(c) for c in dict.fromkeys(c for names in layouts.values() for c in names)])
@@ -104,7 +110,7 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None
 
     Files may order their columns differently. ``types`` maps column names to Spark SQL types; a cell
     that does not fit its declared type becomes NULL, and so does NaN.  The declared columns come first.
-    With ``multi_line`` quoted texts may hold line breaks; each file is then read by one task.
+    With ``multi_line`` quoted texts may hold line breaks (see ``csv_records``).
     """
     raw = null_na_tokens(_headed(spark, path, encoding, multi_line), CSV_NA_TOKENS)
     if types is None:
@@ -116,22 +122,9 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None
 def read_csv_encoded(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose encoding varies per file: UTF-8 when valid, else Latin-1.
 
-    One pass over the file bytes decides each file's encoding; each group is
-    read with its encoding and the parts are appended by column name.
+    One aggregate over all lines decides each file's encoding; lines are decoded one by one.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        "path", F.is_valid_utf8("content").alias("utf8"))
-    groups = {True: [], False: []}
-    for r in files.toLocalIterator():
-        groups[bool(r["utf8"])].append(r["path"])
-    parts = [null_na_tokens(_headed(spark, paths, "UTF-8" if utf8 else "ISO-8859-1", False))
-             for utf8, paths in groups.items() if paths]
-    if not parts:
-        raise FileNotFoundError(path)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return infer_types(out)
+    return infer_types(null_na_tokens(_headed(spark, path, None, True)))
 
 
 def _sheet_rows(content: bytes) -> list[list[str | None]]:

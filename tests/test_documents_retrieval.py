@@ -105,6 +105,27 @@ def test_nearest_neighbours_with_wide_ties(spark):
             assert [got[(q, rank)] for rank in range(1, k + 1)] == [(i, dist) for dist, i in order]
 
 
+def test_far_zones_are_left_out(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    places = rng.normal(size=(12, 6)) * 50
+    data = np.repeat(places, 40, axis=0) + rng.normal(size=(480, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    compared, search = [], retrieval._search_zones
+
+    def counted(routed, zoned, zones, *rest):
+        compared.append((routed.count(), len(zones.zone)))
+        return search(routed, zoned, zones, *rest)
+
+    monkeypatch.setattr(retrieval, "_search_zones", counted)
+    got = retrieval.nearest_neighbours(df, df, query_id="vec_id", exclude_same_id=True, zone_rows=20).collect()
+    assert compared[0][1] >= 20 and sum(n for n, _ in compared) < 480 * compared[0][1] / 4
+    for row in got:
+        d = ((data - data[row["question_id"]]) ** 2).sum(axis=1)
+        d[row["question_id"]] = np.inf
+        assert row["vec_id"] == np.lexsort((np.arange(480), d))[row["rank"] - 1]
+    assert len(got) == 480 * 4
+
+
 def test_context_keeps_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1)], "question_id long, rank int, vec_id long, dist double")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "chunk_id long, text string")

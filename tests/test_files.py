@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import warnings
 import zipfile
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelworks.sinks import reports
 from panelworks.sources import files
+from panelworks.sources.csv_records import file_lines, file_parts
 
 
 def _tmp():
@@ -128,3 +130,29 @@ def test_folder_with_two_column_orders(spark):
     got = files.read_csv(spark, d, {"country": "string", "year": "int", "v": "double"}, multi_line=True)
     assert got.columns == ["country", "year", "v", "w"]
     assert {tuple(r) for r in got.collect()} == {("A\nB", 2000, 1.5, None), ("Na", 2001, 2.5, None), (None, None, None, "x")}
+
+
+@pytest.mark.parametrize("part_bytes", [700, 150])
+def test_quoted_line_breaks_across_parts_of_a_file(spark, part_bytes):
+    d = _tmp()
+    rng = random.Random(part_bytes)
+    # Made-up texts for the test: quotes, commas and line breaks, some longer than a part of the file.
+    rows = [(i, "".join(rng.choice(['ab', '"', ',', '\n', '\r\n', 'é', ' ']) for _ in range(rng.choice([3, 9, 200])))) for i in range(200)]
+    rows = [(i, f"<{t}>") for i, t in rows]
+    with open(os.path.join(d, "a.csv"), "w", newline="", encoding="utf-8") as f:
+        f.write("n,t\r\n" + "".join('%d,"%s"\r\n' % (i, t.replace('"', '""')) for i, t in rows))
+    with open(os.path.join(d, "b.csv"), "w", newline="", encoding="latin-1") as f:
+        f.write("t,n\n" + "".join('"%s",%d\n' % (t.replace('"', '""'), -i) for i, t in rows[1:]))
+    settings = {"spark.sql.files.maxPartitionBytes": part_bytes, "spark.sql.files.openCostInBytes": 1}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        one = files.read_csv(spark, os.path.join(d, "a.csv"), {"n": "int", "t": "string"}, multi_line=True)
+        assert file_parts(file_lines(spark, os.path.join(d, "a.csv"))).count() > 10
+        assert sorted(tuple(r) for r in one.collect()) == rows
+        both = files.read_csv_encoded(spark, d).select("n", "t").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(tuple(r) for r in both) == sorted(rows + [(-i, t) for i, t in rows[1:]])
