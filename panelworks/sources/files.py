@@ -8,13 +8,9 @@ with one aggregate pass of ``try_cast`` checks.
 from __future__ import annotations
 
 import csv
-import io
 import os
 import warnings
-import zipfile
-import xml.etree.ElementTree as ET
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +19,7 @@ from panelworks.operators.enrich import gdp_table, population_table
 from panelworks.session import materialize
 from panelworks.sources.csv_records import csv_records, file_lines
 from panelworks.sources.uploads import NA_TOKENS
+from panelworks.sources.workbooks import cell_as, workbook_table
 
 # Cell texts that mean "no value" in CSV files.
 CSV_NA_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "null", "NULL", "nan", "NaN"]
@@ -127,67 +124,16 @@ def read_csv_encoded(spark: SparkSession, path: str) -> DataFrame:
     return infer_types(null_na_tokens(_headed(spark, path, None, True)))
 
 
-def _sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of a workbook's first sheet, row by row (shared and inline strings resolved)."""
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheets = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet"))
-        root = ET.fromstring(z.read(sheets[0]))
-    rows = []
-    for row in root.iter(f"{{{ns['m']}}}row"):
-        cells = {}
-        for c in row.findall("m:c", ns):
-            ref = c.get("r", "")
-            letters = "".join(ch for ch in ref if ch.isalpha())
-            idx = 0
-            for ch in letters:
-                idx = idx * 26 + (ord(ch.upper()) - 64)
-            kind = c.get("t")
-            v = c.find("m:v", ns)
-            if kind == "s" and v is not None:
-                text = shared[int(v.text)]
-            elif kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-            else:
-                text = v.text if v is not None else None
-            cells[idx - 1 if idx else len(cells)] = text
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of every ``.xlsx`` workbook under ``path`` as one table.
-
-    Workbooks are unzipped on the executors, one file per task; the first row
-    is the header.  Cells arrive as text and get types as in :func:`read_csv`.
+def read_workbooks(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+    """The first sheet of every ``.xlsx`` workbook under ``path`` as one table, with the first row as header.
+
+    All columns are kept: a repeated header gets a number (``v``, ``v.1``). NA tokens are NULL. Types are inferred as in
+    :func:`read_csv` unless ``types`` declares them by name; a cell that does not fit becomes NULL.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-
-    def explode_sheets(batches):
-        for pdf in batches:
-            out = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                rows = _sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = rows[0]
-                for i, r in enumerate(rows[1:], start=1):
-                    for j, name in enumerate(header):
-                        if name is not None:
-                            out.append((p, i, j, name, r[j] if j < len(r) else None))
-            yield pd.DataFrame(out, columns=["path", "row", "col", "name", "value"])
-
-    cells = files.mapInPandas(explode_sheets, "path string, row int, col int, name string, value string")
-    names = cells.groupBy("name").agg(F.min("col").alias("c")).orderBy("c", "name")
-    cols = [r[0] for r in names.toLocalIterator()]
-    wide = cells.groupBy("path", "row").pivot("name", cols).agg(F.first("value"))
-    return infer_types(null_na_tokens(wide.drop("path", "row")))
+    raw = null_na_tokens(workbook_table(spark, path), CSV_NA_TOKENS)
+    if types is None:
+        return infer_types(raw)
+    return raw.select(*[cell_as(F.col(f"`{c}`"), types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in raw.columns])
 
 
 def read_table_file(spark: SparkSession, path: str) -> DataFrame:

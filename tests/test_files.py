@@ -55,35 +55,52 @@ def test_mixed_encodings(spark):
     assert got == [("Côte", 1), ("Åland", 2)]
 
 
-def _xlsx(path, rows):
-    shared = sorted({c for r in rows for c in r if isinstance(c, str)})
-    idx = {s: i for i, s in enumerate(shared)}
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def _xlsx(path, sheets, order=None):
+    """A workbook with ``sheets`` (number to rows); ``order`` lists them, or the workbook has no list."""
+    shared = sorted({c for rows in sheets.values() for r in rows for c in r if isinstance(c, str)})
     def cell(ref, v):
         if v is None:
             return ""
-        if isinstance(v, str):
-            return f'<c r="{ref}" t="s"><v>{idx[v]}</v></c>'
-        return f'<c r="{ref}"><v>{v}</v></c>'
-    body = "".join(
-        f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r)) + "</row>"
-        for i, r in enumerate(rows))
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+        return f'<c r="{ref}" t="s"><v>{shared.index(v)}</v></c>' if isinstance(v, str) else f'<c r="{ref}"><v>{v}</v></c>'
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
-        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
+        for n, rows in sheets.items():
+            body = "".join(f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r)) + "</row>"
+                           for i, r in enumerate(rows))
+            z.writestr(f"xl/worksheets/sheet{n}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+        if order:
+            z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>' + "".join(
+                f'<sheet name="s{n}" sheetId="{n}" r:id="id{n}"/>' for n in order) + "</sheets></workbook>")
+            z.writestr("xl/_rels/workbook.xml.rels", "<Relationships>" + "".join(
+                f'<Relationship Id="id{n}" Target="worksheets/sheet{n}.xml"/>' for n in order) + "</Relationships>")
 
 
 def test_workbooks(spark):
     d = _tmp()
     # Made-up workbooks for the test.
-    _xlsx(os.path.join(d, "a.xlsx"), [["Country", "Year", "Energy"], ["A", 2000, 1.5], ["B", 2001, None]])
-    _xlsx(os.path.join(d, "b.xlsx"), [["Country", "Year", "Energy"], ["C", 2002, 3]])
+    _xlsx(os.path.join(d, "a.xlsx"), {1: [["Country", "Year", "Energy"], ["A", 2000, 1.5], ["B", 2001, None]]})
+    _xlsx(os.path.join(d, "b.xlsx"), {1: [["Energy", "Country", "Year"], [3, "C", 2002]]})
     df = files.read_workbooks(spark, d)
-    assert df.columns == ["Country", "Year", "Energy"]
-    got = sorted(tuple(r) for r in df.collect())
+    assert sorted(df.columns) == ["Country", "Energy", "Year"]
+    got = sorted(tuple(r) for r in df.select("Country", "Year", "Energy").collect())
     assert got == [("A", 2000, 1.5), ("B", 2001, None), ("C", 2002, 3.0)]
 
 
+def test_workbooks_keep_repeated_headers_and_their_own_sheet_order(spark):
+    d = _tmp()
+    # Made-up workbooks for the test: listed first is sheet 2; without a list, sheet 2 comes before sheet 10.
+    _xlsx(os.path.join(d, "a.xlsx"), {1: [["k"], ["no"]], 2: [["k", "v", "v", None, "at"], ["x", 1, 2, 7, 45292.5], [" NA", None, "NA"]]}, [2, 1])
+    _xlsx(os.path.join(d, "b.xlsx"), {10: [["k"], ["no"]], 2: [["k", "v", "v"], ["y", 3, 4], [None, None, None]]})
+    df = files.read_workbooks(spark, d, {"v": "double", "v.1": "int", "at": "timestamp"})
+    assert df.columns == ["k", "v", "v.1", "_c3", "at"]
+    assert sorted(tuple(r) for r in df.selectExpr("k", "v", "`v.1`", "_c3", "cast(at AS string)").collect()) == [
+        (" NA", None, None, None, None), ("x", 1.0, 2, "7", "2024-01-01 12:00:00"), ("y", 3.0, 4, None, None)]
+
+
 def test_unknown_extension_raises(spark):
     with pytest.raises(ValueError):
         files.read_table_file(spark, "/nowhere/data.xls")
