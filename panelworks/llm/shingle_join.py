@@ -30,6 +30,8 @@ SETTLED = 2**50
 WORDS_KEPT = 500_000
 #: Longest extension of a prefix that is weighed.
 MOST_SHARED = 8
+#: Sets that may share a shingle before it counts as crowded.
+CROWD = 64
 #: Passes that join crowded groups to their most typical member before all other pairs are listed.
 HUB_PASSES = 2
 
@@ -71,6 +73,11 @@ def least_common(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def least_common_of_smaller(size: int, percent: int) -> int:
+    """The same for sets that are at least as large."""
+    return -(-2 * percent * size // (100 + percent))
+
+
 def _spare(size: int) -> int:
     """How many shared shingles the prefix in hash order asks for."""
     return -(-size // 10)
@@ -120,35 +127,43 @@ def _with_partners(texts: DataFrame, made: DataFrame, words: int, percent: int)
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``node``, ``n_shingles``, ``shared`` and ``own``: the prefixes to join, rarest shingles first.
+    """``shingle``, ``node``, ``n_shingles``, ``n_common``, ``most``, ``crowded``, ``shared`` and ``rarest``: the prefixes to join, rare shingles first.
+
+    ``n_common`` is how many of a set's shingles any other set has, ``shared`` how many the prefix must have in common
+    with another one. The smaller of two sets overlaps relatively more, so it needs only its ``rarest`` shingles.
 
-    ``shared`` is how many shingles the prefix must have in common with another one, ``own`` the share of a set's
-    shingles that no other set has.
+    Many sets may share a crowded shingle. Two sets that meet there and at no rare shingle have only crowded ones in
+    common, ``most`` of them; mostly these are too few, which spares their comparison.
     """
     rows = sets.select("node", F.explode("shingles").alias("shingle"))
     repeated = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     common = (rows.join(repeated, "shingle").groupBy("node").agg(F.collect_list(F.struct("n_sets", "shingle")).alias("common"))
               .join(sets.select("node", "n_shingles"), "node"))
 
-    @F.pandas_udf("shared int, prefix array<long>")
+    @F.pandas_udf("shared int, n_rarest int, n_rare int, prefix array<long>")
     def chosen(common: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         found = []
         for held, size in zip(common, sizes):
             held = sorted((h["n_sets"], h["shingle"]) for h in held)
-            first = size - least_common(size, percent) + 1 - (size - len(held))
+            first = len(held) - least_common(size, percent) + 1
             if first <= 0:
-                found.append((0, []))
+                found.append((0, 0, 0, []))
                 continue
             # A candidate that shares k shingles is read k times, so reading r rows brings at most r / k comparisons.
             read = np.cumsum([n for n, _ in held], dtype=np.float64)
             work = [read[min(first + k, len(held)) - 1] * (1 + size / (8 * (k + 1))) for k in range(MOST_SHARED)]
             shared = int(np.argmin(work)) + 1
-            found.append((shared, [s for _, s in held[:first + shared - 1]]))
-        return pd.DataFrame(found, columns=["shared", "prefix"])
+            rarest = len(held) - least_common_of_smaller(size, percent) + shared
+            n_rare = sum(n <= CROWD for n, _ in held)
+            found.append((shared, rarest, n_rare, [s for _, s in held[:first + shared - 1]]))
+        return pd.DataFrame(found, columns=["shared", "n_rarest", "n_rare", "prefix"])
 
     return (common.withColumn("chosen", chosen("common", "n_shingles"))
-            .select("node", "n_shingles", "chosen.shared", (1 - F.size("common") / F.col("n_shingles")).alias("own"),
-                    F.explode("chosen.prefix").alias("shingle")))
+            .select("node", "n_shingles", F.size("common").alias("n_common"), "chosen.shared", "chosen.n_rarest", "chosen.n_rare",
+                    F.posexplode("chosen.prefix").alias("place", "shingle"))
+            .withColumns({"rarest": F.col("place") < F.col("n_rarest"), "crowded": F.col("place") >= F.col("n_rare")})
+            .withColumn("most", F.col("n_common") - F.when(F.col("crowded"), F.col("n_rare")).otherwise(0))
+            .drop("place", "n_rarest", "n_rare"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -172,11 +187,14 @@ def links(sets: DataFrame, percent: int = 80) -> DataFrame:
     shingles, which connects crowded groups. Then only pairs across groups are listed, each shingle's smaller groups against all.
     """
     prefixes = materialize(_rare_prefixes(sets, percent)).withColumn("group", F.col("node"))
-    near = f"least(n_shingles, size_b) * 100 >= greatest(n_shingles, size_b) * {percent}"
+    # No two sets have more in common than either has with all others together.
+    near = f"{100 + percent} * least(most, most_b) >= {percent} * (n_shingles + size_b)"
     found = None
     for _ in range(HUB_PASSES):
-        hubs = prefixes.groupBy("shingle").agg(F.min(F.struct("own", "node", "group", "n_shingles")).alias("hub")).select(
-            "shingle", F.col("hub.node").alias("b"), F.col("hub.group").alias("group_b"), F.col("hub.n_shingles").alias("size_b"))
+        hubs = prefixes.groupBy("shingle").agg(F.max(F.struct(
+            F.col("n_common") / F.col("n_shingles"), "node", "group", "n_shingles", "most")).alias("hub")).select(
+            "shingle", F.col("hub.node").alias("b"), F.col("hub.group").alias("group_b"), F.col("hub.n_shingles").alias("size_b"),
+            F.col("hub.most").alias("most_b"))
         best = (prefixes.join(hubs, "shingle").where(f"group <> group_b AND {near}")
                 .groupBy(F.col("node").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", "count").alias("b")))
         new = _linked(best, sets, percent)
@@ -186,10 +204,15 @@ def links(sets: DataFrame, percent: int = 80) -> DataFrame:
     largest = members.groupBy("shingle").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     crowd = prefixes.join(largest.drop("groups"), "shingle")
     others = crowd.where("group <> largest").select(
-        "shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("size_b"), F.col("shared").alias("shared_b"))
-    pairs = (crowd.join(others, "shingle").where(f"group <> group_b AND (group = largest OR node < b) AND {near}")
-             .groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"), F.min(F.least("shared", "shared_b")).alias("least"))
-             .where("n >= least"))
+        "shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("size_b"),
+        F.col("most").alias("most_b"), F.col("shared").alias("shared_b"),
+        F.col("rarest").alias("rarest_b"))
+    smaller = "CASE WHEN (n_shingles, node) < (size_b, b) THEN rarest ELSE rarest_b END"
+    pairs = (crowd.join(others, "shingle")
+             .where(f"group <> group_b AND (group = largest OR node < b) AND {near} AND {smaller}")
+             .groupBy(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+             .agg(F.count("*").alias("n"), F.min(F.least("shared", "shared_b")).alias("least"), F.bool_and("crowded").alias("crowded"))
+             .where("n >= least OR NOT crowded"))
     return found.union(_linked(pairs, sets, percent))
 
 
