@@ -18,10 +18,59 @@ from panelworks.session import materialize
 
 V = "total_energy_twh"
 FLAG = "data_quality_flag"
+BREAK_YEARS = (2008, 2020)
+
+
+def panel_figures(base_year: int = 2000, break_years: tuple[int, ...] = BREAK_YEARS, period: str = "year") -> dict[str, Column]:
+    """Aggregates of panel rows that the reports below share, by name."""
+    figures = {
+        "n_rows": F.count(F.lit(1)), "n_values": F.count(V), "n_missing": F.count_if(F.col(V).isNull()),
+        "n_original": F.count_if(F.col(FLAG) == 0), "n_interpolated": F.count_if(F.col(FLAG) == 1),
+        "n_missing_block": F.count_if(F.col(FLAG) == 2), "n_outlier": F.count_if(F.col(FLAG) == 3),
+        "total_twh": F.coalesce(exact_sum(V), F.lit(0.0)),
+        "first_year": F.min(period).cast("int"), "last_year": F.max(period).cast("int"),
+        "latest_twh": F.max_by(F.col(V), F.col(period)), "latest_flag": F.max_by(F.col(FLAG), F.col(period)),
+        "base_twh": F.max(F.when(F.col(period) == base_year, F.col(V))),
+        "base_flag": F.max(F.when(F.col(period) == base_year, F.col(FLAG))),
+    }
+    for b in break_years:
+        figures[f"mean_before_{b}"] = F.avg(F.when(F.col(period) < b, F.col(V)))
+        figures[f"mean_after_{b}"] = F.avg(F.when(F.col(period) > b, F.col(V)))
+    return figures
+
+
+class PanelTotals:
+    """All shared figures of a panel by entity, by period and by quality flag, from one pass over its rows.
+
+    Reports that take a panel also take this, and then read no panel rows. The panel has one row per entity and period.
+    """
+
+    def __init__(self, panel: DataFrame, base_year: int = 2000, break_years: tuple[int, ...] = BREAK_YEARS,
+                 entity: str = "country", period: str = "year"):
+        self.keys, self.entity, self.period, self.n_columns = [entity, period, FLAG], entity, period, len(panel.columns)
+        figures = panel_figures(base_year, break_years, period)
+        self.rows = materialize(panel.groupingSets([[k] for k in self.keys], *self.keys).agg(
+            F.grouping_id().alias("_keys_left_out"), *[c.alias(name) for name, c in figures.items()]))
+
+    def by(self, key: str) -> DataFrame:
+        """One row per value of one key, with all figures."""
+        left_out = sum(1 << i for i, k in enumerate(reversed(self.keys)) if k != key)
+        return self.rows.where(F.col("_keys_left_out") == left_out).drop("_keys_left_out", *[k for k in self.keys if k != key])
+
+
+def _by(panel: DataFrame | PanelTotals, key: str, names: list[str], **settings) -> DataFrame:
+    if isinstance(panel, PanelTotals):
+        return panel.by(key)
+    figures = panel_figures(**settings)
+    return panel.groupBy(key).agg(*[figures[n].alias(n) for n in names])
 
 
 def dataset_profile(raw: DataFrame, entity: str = "country", period: str = "year") -> DataFrame:
     """Rows, columns, distinct entities and period span of a table as given."""
+    if isinstance(raw, PanelTotals):
+        return raw.by(entity).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.lit(raw.n_columns).cast("int").alias("n_columns"),
+                                  F.count(entity).alias("n_countries"), F.min("first_year").alias("first_year"),
+                                  F.max("last_year").alias("last_year"))
     return raw.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.lit(len(raw.columns)).cast("int").alias("n_columns"),
@@ -32,26 +81,23 @@ def dataset_profile(raw: DataFrame, entity: str = "country", period: str = "year
 
 def missing_report(panel: DataFrame, entity: str = "country") -> DataFrame:
     """Per entity: NULL values and missing-block rows, for entities with NULLs."""
-    agg = panel.groupBy(entity).agg(
-        F.count_if(F.col(V).isNull()).alias("missing_values"),
-        F.count_if(F.col(FLAG) == 2).alias("missing_blocks"))
-    return agg.filter(F.col("missing_values") > 0)
+    agg = _by(panel, entity, ["n_missing", "n_missing_block"])
+    return agg.filter(F.col("n_missing") > 0).select(
+        entity, F.col("n_missing").alias("missing_values"), F.col("n_missing_block").alias("missing_blocks"))
 
 
 def missing_vs_interpolated(panel: DataFrame, k: int = 15, entity: str = "country") -> DataFrame:
     """The ``k`` entities with most NULL values, with their interpolated-row counts."""
     from panelworks.operators.rankings import top_k
-    agg = panel.groupBy(entity).agg(
-        F.count_if(F.col(V).isNull()).alias("n_missing"),
-        F.count_if(F.col(FLAG) == 1).alias("n_interpolated")).filter(F.col("n_missing") > 0)
+    agg = _by(panel, entity, ["n_missing", "n_interpolated"]).filter(F.col("n_missing") > 0)
     top = top_k(agg, k, [F.col("n_missing").desc(), F.col(entity).asc()])
     return top.select(F.col("rank").cast("int"), entity, "n_missing", "n_interpolated")
 
 
 def quality_summary(panel: DataFrame) -> DataFrame:
     """Rows and share of all rows per quality flag, with its label."""
-    per_flag = panel.groupBy(F.col(FLAG).alias("flag")).agg(F.count(F.lit(1)).alias("n_rows"))
-    total = panel.agg(F.count(F.lit(1))).scalar()
+    per_flag = _by(panel, FLAG, ["n_rows"]).withColumnRenamed(FLAG, "flag")
+    total = per_flag.agg(F.sum("n_rows")).scalar()
     return per_flag.select(
         F.col("flag").cast("int"), quality_label("flag").alias("label"), "n_rows",
         (safe_ratio(F.col("n_rows").cast("double"), total) * 100).alias("pct"))
@@ -59,8 +105,8 @@ def quality_summary(panel: DataFrame) -> DataFrame:
 
 def completeness_by_year(panel: DataFrame, period: str = "year") -> DataFrame:
     """Per period: non-NULL values, flag-0 rows and their ratio in percent."""
-    agg = panel.groupBy(period).agg(
-        F.count(V).alias("total"), F.count_if(F.col(FLAG) == 0).alias("original"))
+    agg = _by(panel, period, ["n_values", "n_original"]).select(
+        period, F.col("n_values").alias("total"), F.col("n_original").alias("original"))
     return agg.select(F.col(period).cast("int"), "total", "original",
                       (safe_ratio(F.col("original").cast("double"), F.col("total")) * 100).alias("pct_original"))
 
@@ -81,14 +127,21 @@ def growth_table(panel: DataFrame, base_year: int = 2000, entity: str = "country
     the latest period is the base.  ``unreliable`` is true when either end
     was interpolated (flag 1).
     """
-    latest = panel.agg(F.max(period)).scalar()
-    at_base = F.col(period) == F.lit(base_year)
-    at_last = F.col(period) == latest
-    g = panel.filter(at_base | at_last).groupBy(entity).agg(
-        F.max(F.when(at_base, F.col(V))).alias("value_2000"),
-        F.max(F.when(at_last, F.col(V))).alias("value_latest"),
-        F.max(F.when(at_base, F.col(FLAG))).alias("_f0"),
-        F.max(F.when(at_last, F.col(FLAG))).alias("_f1"))
+    if isinstance(panel, PanelTotals):
+        totals = panel.by(entity)
+        latest = totals.agg(F.max("last_year")).scalar()
+        g = totals.filter(F.col("last_year") == latest).select(
+            entity, F.col("base_twh").alias("value_2000"), F.col("latest_twh").alias("value_latest"),
+            F.col("base_flag").alias("_f0"), F.col("latest_flag").alias("_f1"))
+    else:
+        latest = panel.agg(F.max(period)).scalar()
+        at_base = F.col(period) == F.lit(base_year)
+        at_last = F.col(period) == latest
+        g = panel.filter(at_base | at_last).groupBy(entity).agg(
+            F.max(F.when(at_base, F.col(V))).alias("value_2000"),
+            F.max(F.when(at_last, F.col(V))).alias("value_latest"),
+            F.max(F.when(at_base, F.col(FLAG))).alias("_f0"),
+            F.max(F.when(at_last, F.col(FLAG))).alias("_f1"))
     g = g.filter((F.col("value_2000") > 0) & F.col("value_latest").isNotNull() & (latest != F.lit(base_year)))
     span = (latest - F.lit(base_year))
     return g.select(
@@ -100,9 +153,8 @@ def growth_table(panel: DataFrame, base_year: int = 2000, entity: str = "country
 
 def yearly_totals(panel: DataFrame, period: str = "year") -> DataFrame:
     """Per period: sum of non-NULL values (0 when none) and how many there are."""
-    return panel.groupBy(period).agg(
-        F.coalesce(exact_sum(V), F.lit(0.0)).alias("total_twh"),
-        F.count(V).alias("n_countries")).select(F.col(period).cast("int"), "total_twh", "n_countries")
+    return _by(panel, period, ["total_twh", "n_values"]).select(
+        F.col(period).cast("int"), "total_twh", F.col("n_values").alias("n_countries"))
 
 
 def yoy_growth(panel: DataFrame, period: str = "year") -> DataFrame:
@@ -239,7 +291,7 @@ def box_statistics(snapshot: DataFrame, value: str = V, exact: bool = True) -> D
     return _box_from_quartiles(vals, *cols, value=value)
 
 
-def structural_breaks(panel: DataFrame, break_years: tuple[int, ...] = (2008, 2020),
+def structural_breaks(panel: DataFrame, break_years: tuple[int, ...] = BREAK_YEARS,
                       threshold_pct: float = 20.0, entity: str = "country",
                       period: str = "year") -> DataFrame:
     """Entities whose mean after a break period differs from the mean before.
@@ -247,13 +299,10 @@ def structural_breaks(panel: DataFrame, break_years: tuple[int, ...] = (2008, 20
     The break period itself is in neither mean.  Reported when both means
     exist, the earlier is positive and the change exceeds the threshold.
     """
-    aggs = []
-    for b in break_years:
-        aggs.append(F.avg(F.when(F.col(period) < b, F.col(V))).alias(f"b_{b}"))
-        aggs.append(F.avg(F.when(F.col(period) > b, F.col(V))).alias(f"a_{b}"))
-    g = panel.groupBy(entity).agg(*aggs)
-    per_break = F.array(*[F.struct(F.lit(b).alias("break_year"), F.col(f"b_{b}").alias("mean_before"),
-                                   F.col(f"a_{b}").alias("mean_after")) for b in break_years])
+    means = [f"mean_{side}_{b}" for b in break_years for side in ("before", "after")]
+    g = _by(panel, entity, means, break_years=break_years, period=period)
+    per_break = F.array(*[F.struct(F.lit(b).alias("break_year"), F.col(f"mean_before_{b}").alias("mean_before"),
+                                   F.col(f"mean_after_{b}").alias("mean_after")) for b in break_years])
     rows = g.select(entity, F.inline(per_break))
     change = (F.col("mean_after") - F.col("mean_before")) / F.col("mean_before") * 100
     rows = rows.filter(F.col("mean_before").isNotNull() & F.col("mean_after").isNotNull()
@@ -266,18 +315,10 @@ def structural_breaks(panel: DataFrame, break_years: tuple[int, ...] = (2008, 20
 def country_profile(panel: DataFrame, base_year: int = 2000, entity: str = "country",
                     period: str = "year") -> DataFrame:
     """Per entity: span, row and flag counts, latest value and growth to its own last period."""
-    g = panel.groupBy(entity).agg(
-        F.min(period).cast("int").alias("first_year"),
-        F.max(period).cast("int").alias("last_year"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(FLAG) == 0).alias("n_original"),
-        F.count_if(F.col(FLAG) == 1).alias("n_interpolated"),
-        F.count_if(F.col(FLAG) == 2).alias("n_missing_block"),
-        F.count_if(F.col(FLAG) == 3).alias("n_outlier"),
-        F.max_by(F.col(V), F.col(period)).alias("latest_twh"),
-        F.max(F.when(F.col(period) == base_year, F.col(V))).alias("_base"))
-    ok = (F.col("_base") > 0) & F.col("latest_twh").isNotNull() & (F.col("last_year") > base_year)
-    growth = F.when(ok, compound_growth_pct(F.col("_base"), F.col("latest_twh"),
+    g = _by(panel, entity, ["first_year", "last_year", "n_rows", "n_original", "n_interpolated", "n_missing_block", "n_outlier",
+                            "latest_twh", "base_twh"], base_year=base_year, period=period)
+    ok = (F.col("base_twh") > 0) & F.col("latest_twh").isNotNull() & (F.col("last_year") > base_year)
+    growth = F.when(ok, compound_growth_pct(F.col("base_twh"), F.col("latest_twh"),
                                             F.col("last_year") - F.lit(base_year)))
     return g.select(entity, "first_year", "last_year", "n_rows", "n_original", "n_interpolated",
                     "n_missing_block", "n_outlier", "latest_twh", growth.alias("growth_pct"))

@@ -16,6 +16,7 @@ lineage (``materialize``) where several reports read the same panel.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from panelworks.sources.tables import read_table
 
 V = "total_energy_twh"
 FLAG = "data_quality_flag"
+TABLES_AT_ONCE = 4
 
 
 @dataclass
@@ -293,39 +295,42 @@ def analytics_tables(cleaned: DataFrame, population: DataFrame | None = None,
     # Repeated lookup keys repeat panel rows; the tables that need no lookup share one row per key.
     base = materialize(cleaned.select(*[c for c in ("country", "year", "region", V, FLAG) if c in cols]).dropDuplicates(
         ["country", "year"])) if "population" in cols else cleaned
-    growth = analytics.growth_table(base, s.base_year)
+    # One pass over the panel serves all tables of totals; those of the latest year read its rows only.
+    totals = analytics.PanelTotals(base, s.base_year, s.break_years)
+    latest = materialize(latest_snapshot(base))
+    growth = analytics.growth_table(totals, s.base_year)
     out = {
-        "dataset_profile": analytics.dataset_profile(base),
-        "missing_report": analytics.missing_report(base),
-        "missing_vs_interpolated": analytics.missing_vs_interpolated(base),
-        "quality_summary": analytics.quality_summary(base),
-        "completeness_by_year": analytics.completeness_by_year(base),
+        "dataset_profile": analytics.dataset_profile(totals),
+        "missing_report": analytics.missing_report(totals),
+        "missing_vs_interpolated": analytics.missing_vs_interpolated(totals),
+        "quality_summary": analytics.quality_summary(totals),
+        "completeness_by_year": analytics.completeness_by_year(totals),
         "completeness_matrix": analytics.completeness_matrix(base),
         "growth_rates": growth,
         "growth_extremes": rankings.growth_extremes(growth),
         "top_growth_by_reliability": rankings.top_growth_by_reliability(growth),
-        "yearly_totals": analytics.yearly_totals(base),
-        "yoy_growth": analytics.yoy_growth(base),
-        "peak_year": analytics.peak_year(base),
+        "yearly_totals": analytics.yearly_totals(totals),
+        "yoy_growth": analytics.yoy_growth(totals),
+        "peak_year": analytics.peak_year(totals),
         "pivot_country_year": analytics.pivot_country_year(base),
-        "value_histogram": analytics.value_histogram(latest_snapshot(base)),
-        "box_statistics": analytics.box_statistics(latest_snapshot(base)),
-        "structural_breaks": analytics.structural_breaks(base, s.break_years, s.break_pct),
-        "country_profile": analytics.country_profile(base, s.base_year),
+        "value_histogram": analytics.value_histogram(latest),
+        "box_statistics": analytics.box_statistics(latest),
+        "structural_breaks": analytics.structural_breaks(totals, s.break_years, s.break_pct),
+        "country_profile": analytics.country_profile(totals, s.base_year),
         "interpolation_gap_lengths": analytics.interpolation_gap_lengths(base),
-        "top_consumers": rankings.top_consumers(base),
+        "top_consumers": rankings.top_consumers(latest),
         "top_by_peak": rankings.top_by_peak(base),
         "top_per_year": rankings.top_per_period(base),
         "top_series": rankings.top_series(base),
-        "top_with_quality": rankings.top_with_quality(base),
+        "top_with_quality": rankings.top_with_quality(latest),
         "year_documents": documents.year_documents(base),
     }
     if "region" in cols:
-        out["regional_totals"] = analytics.regional_totals(base)
+        out["regional_totals"] = analytics.regional_totals(latest)
     if "energy_per_capita_twh" in cols:
         snap = latest_snapshot(cleaned)
         out["top_per_capita"] = rankings.top_per_capita(snap)
-        out["ranking_comparison"] = rankings.ranking_comparison(latest_snapshot(base), snap)
+        out["ranking_comparison"] = rankings.ranking_comparison(latest, snap)
         if "region" in cols:
             out["regional_per_capita"] = analytics.regional_per_capita(snap)
             out["pivot_country_region"] = analytics.pivot_country_region(snap)
@@ -353,10 +358,16 @@ def analytics_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_analytics_suite(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every analytic table as a named Parquet table, all from one materialised panel."""
-    cleaned = materialize(quick_cleaning_job(spark, tables_dir))
-    paths = {}
-    for name, df in analytics_tables(cleaned).items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+    """Write every analytic table as a named Parquet table, all from one materialised panel.
+
+    Most tables are small and end in a single task, so several are written at a time.
+    """
+    tables = analytics_tables(materialize(quick_cleaning_job(spark, tables_dir)))
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        list(pool.map(write, tables))
     return paths

@@ -4,7 +4,27 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
+from panelworks.operators import analytics
 from panelworks.plans import energy_reports, pipelines
+from tests.conftest import assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def panel_and_totals(spark, tiny_dir):
+    panel = energy_reports.energy_panel(spark, tiny_dir)
+    return panel, analytics.PanelTotals(panel)
+
+
+@pytest.mark.parametrize("report", [
+    analytics.dataset_profile, analytics.missing_report, analytics.missing_vs_interpolated, analytics.quality_summary,
+    analytics.completeness_by_year, analytics.growth_table, analytics.yearly_totals, analytics.yoy_growth, analytics.peak_year,
+    analytics.structural_breaks, analytics.country_profile], ids=lambda f: f.__name__)
+def test_reports_from_shared_totals_equal_those_from_the_panel(panel_and_totals, report):
+    own, shared = (report(source) for source in panel_and_totals)
+    assert own.count() > 0
+    assert_same_rows(own.collect(), shared.collect(), own.columns, shared.columns)
 
 
 def test_quick_run_writes_panel_and_reports(spark, tiny_dir):
