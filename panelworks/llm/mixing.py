@@ -16,6 +16,8 @@ from panelworks.session import materialize
 #: Ranges of sampling keys for each doubling of the key.
 RANGES_PER_DOUBLING = 4096
 LOWEST_QUALITY = 0.001
+#: Documents beyond the cutoff that may fill what a source is still short of.
+MOST_FITTING = 8
 
 
 def fill_targets(sources: DataFrame, most_epochs: float = 3.0) -> DataFrame:
@@ -98,18 +100,26 @@ def mix(docs: DataFrame, weights: DataFrame, size: Column, quality: Column, iden
         return (F.col("_range") < F.col("_last_range")) | (
             (F.col("_range") == F.col("_last_range")) & F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)))
 
-    # What is still short is left to the one document whose size fits it best.
-    gap = F.abs(F.col("_size") - F.col("_short"))
-    last_one = (keyed.join(cutoff, F.col("_source").eqNullSafe(F.col("_cut_of")))
-                .where(~below_cutoff() & (gap < F.col("_short")))
-                .groupBy(F.col("_source").alias("_fit_of")).agg(F.min(F.struct(gap.alias("gap"), "_key"))["_key"].alias("_fit")))
+    # What is still short goes to documents beyond the cutoff, each time to the one whose size fits it best.
+    cutoff = cutoff.withColumn("_fits", F.array().cast("array<double>"))
+    for _ in range(MOST_FITTING):
+        gap = F.abs(F.col("_size") - F.col("_short"))
+        fitting = materialize(
+            keyed.join(cutoff, F.col("_source").eqNullSafe(F.col("_cut_of")))
+            .where(~below_cutoff() & (gap < F.col("_short")) & ~F.array_contains("_fits", F.col("_key")))
+            .groupBy(F.col("_source").alias("_fit_of")).agg(F.min(F.struct(gap.alias("gap"), "_key", "_size")).alias("_fit")))
+        if fitting.isEmpty():
+            break
+        cutoff = broadcast_if_small(
+            cutoff.join(fitting, F.col("_cut_of").eqNullSafe(F.col("_fit_of")), "left")
+            .select("_cut_of", "_last_range", "_cut", (F.col("_short") - F.coalesce("_fit._size", F.lit(0))).alias("_short"),
+                    F.array_compact(F.array_append("_fits", F.col("_fit._key"))).alias("_fits")))
     rules = broadcast_if_small(
         plan.join(cutoff, F.col("_of").eqNullSafe(F.col("_cut_of")), "left")
-        .join(last_one, F.col("_of").eqNullSafe(F.col("_fit_of")), "left")
-        .select("_of", "_epochs", "_last_range", "_cut", "_fit", F.col("source_size").alias("mix_source_size"),
+        .select("_of", "_epochs", "_last_range", "_cut", "_fits", F.col("source_size").alias("mix_source_size"),
                 F.col("target").alias("mix_target")))
 
-    partly = below_cutoff() | F.coalesce(F.col("_key") == F.col("_fit"), F.lit(False))
+    partly = below_cutoff() | F.coalesce(F.array_contains("_fits", F.col("_key")), F.lit(False))
     results = ["mix_size", "mix_copies", "mix_source_size", "mix_target"]
     return (packed(docs, results, _source=F.col(source), mix_size=words, _key=key).withColumn("_range", key_range)
             .join(rules, F.col("_source").eqNullSafe(F.col("_of")), "left")

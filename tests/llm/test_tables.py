@@ -204,6 +204,19 @@ def test_mix_meets_targets(spark, clashing_docs, no_docs):
     assert mixing.mix(no_docs, weights, F.length("text"), F.lit(1.0), F.col("doc_id")).count() == 0
 
 
+def test_no_document_left_out_would_bring_a_source_nearer_to_its_target(spark):
+    rng = random.Random(8)
+    rows = [(i, f"s{i % 12}", rng.choice([30, 200, 450, 800, 1000, 2500])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words int")
+    weights = spark.createDataFrame([(f"s{i}", i % 3 + 1.0) for i in range(12)], "source string, weight double")
+    mixed = mixing.mix(docs, weights, F.col("words"), F.lit(1.0), F.col("doc_id")).collect()
+    for source in {r.source for r in mixed}:
+        own = [r for r in mixed if r.source == source]
+        off = sum(r.mix_size * r.mix_copies for r in own) - own[0].mix_target
+        epochs = own[0].mix_target // own[0].mix_source_size
+        assert all(abs(off + r.mix_size) >= abs(off) - 1e-6 for r in own if r.mix_copies == epochs)
+
+
 def test_better_documents_come_first(spark):
     docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source")).union(
         spark.range(1, 10_001).select(-F.col("id"), F.lit("b")))
