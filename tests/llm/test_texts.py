@@ -197,3 +197,24 @@ def test_digests_tell_edited_texts_from_others(spark, odd_rows):
         x, y, z = rare_features.text_digests([a, edited, b])
         assert rare_features.digest_likeness(x, y) > 0.4 > 0.3 > rare_features.digest_likeness(x, z)
         assert rare_features.digest_likeness(x, x) == 1.0
+
+
+def test_likeness_of_a_part_does_not_depend_on_lengths(odd_rows):
+    words = [w for r in odd_rows if r[1] for w in r[1][:5000].split()]
+    shuffled = np.random.default_rng(3).permutation(np.array(words * (1 + 4000 // len(words)), dtype=object))
+    whole = " ".join(f"{w}{i % 97}" for i, w in enumerate(shuffled))
+    other = " ".join(f"{i % 89}{w}" for i, w in enumerate(shuffled[::-1]))
+    for start in (0, 1111):
+        for part in (300, 700, 800, 1500, 1600, 6000):
+            for total in (1700, 7000, 16_000):
+                if start + part <= total:
+                    a, b, c = rare_features.text_digests([whole[start:start + part], whole[:total], other[:total]])
+                    assert rare_features.digest_likeness(a, b) > 0.85 > 0.3 > rare_features.digest_likeness(a, c)
+
+
+def test_digests_of_empty_short_and_missing_texts():
+    short = rare_features.text_digests([None, "", "a", "ab", "a", "a short text", "\0"])
+    assert short[0] == short[1] == "" and short[2] == short[4]
+    assert len({*short[2:4], short[5], short[6]}) == 4
+    assert rare_features.text_digests([]) == [] and rare_features.text_digests([None]) == [""]
+    assert rare_features.digest_likeness(None, "") == 1.0 and rare_features.digest_likeness("", short[2]) == 0.0
