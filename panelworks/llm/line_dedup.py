@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelworks.llm.frames import bound_batches, packed, text_key
+from panelworks.session import materialize
 
 WINDOW = 3
 #: One or two parts of at least so many characters are a passage.
 LONG = 250
+#: One document in so many is looked at for frequent windows, before all windows are moved.
+LOOKED_AT = 32
+#: A window found so often among these documents is spread over tasks, so many of its places in each.
+FREQUENT = 64
+#: Frequent windows that are spread. Any other one holds less than one place in so many.
+MOST_SPREAD = 10_000
 #: Places where a part starts: after a line feed, and after a sentence. Its last characters must hold no other end
 #: mark, so that abbreviations and initials ("Proc. Natl. Acad.") are not taken for sentences. Only the line itself
 #: decides on its parts, so that equal lines have equal ones.
@@ -57,6 +64,26 @@ def _name(text: str) -> Column:
     return F.coalesce(F.unhex(text_key(F.col(text))), F.lit(b""))
 
 
+def _frequent(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The most frequent windows ``a``, ``b``, at most ``MOST_SPREAD``, and over how many tasks to spread each.
+
+    This only balances the work: a window that is missed here is treated alike, in one task. The rows are written,
+    so that a repeated task spreads its windows as the first one did.
+    """
+    some = docs.where(F.pmod(F.xxhash64(F.col(doc_id), F.length(text)), F.lit(LOOKED_AT)) == 0)
+    counts = _windows(some, doc_id, text).groupBy("a", "b").agg(F.count("*").alias("_n")).where(F.col("_n") >= FREQUENT)
+    return materialize(counts.orderBy(F.desc("_n"), "a", "b").limit(MOST_SPREAD)
+                       .select("a", "b", F.ceil(F.col("_n") / FREQUENT + 1).alias("_tasks")))
+
+
+def _spread_windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """All windows, equal ones together, but frequent ones spread by their documents; ``_task`` tells their shares apart."""
+    share = F.coalesce(F.pmod(F.xxhash64("_doc", "_text"), "_tasks"), F.lit(-1))
+    return (_windows(docs, doc_id, text).where("a IS NOT NULL AND b IS NOT NULL")
+            .join(F.broadcast(_frequent(docs, doc_id, text)), ["a", "b"], "left")
+            .select("a", "b", "_doc", "_text", "part", "n", share.alias("_task")).repartition("a", "b", "_task"))
+
+
 def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document with repeated passages, the sorted numbers of the parts to remove.
 
@@ -64,12 +91,15 @@ def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     id (NULL ids come last, equal ids are ordered by a hash of the text), or further up.
     Fully equal rows count as one document. Columns: ``_doc``, ``_text`` (a hash of the text), ``_removed``.
     """
-    # Both uses of the windows read the same columns of one shuffle, so that windows are made and moved once.
-    windows = _windows(docs, doc_id, text).where("a IS NOT NULL AND b IS NOT NULL").repartition("a", "b")
+    # All uses of the windows read the same columns of one shuffle, so that windows are made and moved once.
+    windows = _spread_windows(docs, doc_id, text)
     place = F.struct(F.col("_doc").isNull().alias("no_id"), "_doc", "_text", "part", "n")
-    first = (windows.groupBy("a", "b").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-             .where(F.col("_first") != F.col("_last")).select("a", "b", "_first"))
-    later = windows.join(first, ["a", "b"]).where(place != F.col("_first"))
+    own = windows.groupBy("a", "b", "_task").agg(F.min(place).alias("_first"), F.max(place).alias("_last"),
+                                                 F.max("_task").alias("_spread"))
+    frequent = own.where("_spread >= 0").groupBy("a", "b").agg(F.min("_first").alias("_of_all"))
+    first = (own.join(F.broadcast(frequent), ["a", "b"], "left").where("_of_all IS NOT NULL OR _first != _last")
+             .select("a", "b", "_task", F.coalesce("_of_all", "_first").alias("_first")))
+    later = windows.join(first, ["a", "b", "_task"]).where(place != F.col("_first"))
     covered = F.flatten(F.collect_set(F.sequence("part", F.col("part") + F.col("n") - 1)))
     return later.groupBy("_doc", "_text").agg(F.sort_array(F.array_distinct(covered)).alias("_removed"))
 

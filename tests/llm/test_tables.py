@@ -167,8 +167,24 @@ def test_passages_within_lines_and_copies_of_short_texts(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_repeated_passages_of_sentences(spark, seed):
+def test_a_passage_in_every_document_is_spread_over_tasks(spark):
+    # A notice made up for the test.
+    notice = "All rights to this text stay with its authors\nCopies may be made for reading\nNo copy may be sold\n"
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit(notice), F.col("id").cast("string"), F.lit(" is its number")).alias("text"))
+    rows = line_dedup._spread_windows(docs, "doc_id", "text").where("part = 0").groupBy("a", "b", "_task").count()
+    assert rows.agg(F.sum("count")).first()[0] == 20_000
+    assert rows.agg(F.max("count")).first()[0] < 20_000 / 4
+    left = line_dedup.drop_repeated_lines(docs)
+    assert left.where("doc_id > 0").groupBy(F.expr("text = doc_id || ' is its number'"), "removed_lines").count().collect() == [(True, 3, 19_999)]
+    assert left.where("doc_id = 0").first().text == notice + "0 is its number"
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_repeated_passages_of_sentences(spark, seed, monkeypatch):
+    if seed > 1:  # most windows count as frequent
+        monkeypatch.setattr(line_dedup, "LOOKED_AT", 1)
+        monkeypatch.setattr(line_dedup, "FREQUENT", 2)
     rng = random.Random(seed)
     pool = [" ".join(rng.choice("river stone walks under green".split()) for _ in range(rng.choice([1, 3, 6, 12, 40]))) + rng.choice(".!?,")
             for _ in range(60)]
