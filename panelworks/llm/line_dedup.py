@@ -28,8 +28,9 @@ MOST_SPREAD = 10_000
 #: Places where a part starts: after a line feed, and after a sentence. Its last characters must hold no other end
 #: mark, so that abbreviations and initials ("Proc. Natl. Acad.") are not taken for sentences. Only the line itself
 #: decides on its parts, so that equal lines have equal ones.
-PART_START = (r"""(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?…]["”’»)]?[ \t]{1,2})(?<=[^.!?…\n]{20}[.!?…]["”’»)]?[ \t]{1,2})"""
-              r"""|(?<=[。！？])(?=\S)(?<=[^。！？\n]{8}[。！？])""")
+#: The first condition only saves time: it rules out places after letters, digits and most marks.
+PART_START = (r"""(?<![!-\u3001\u3003-\uFF00])(?:(?<=\n)|(?<=[.!?…"”’») \t][ \t])(?=\S)(?<=[.!?…]["”’»)]?[ \t]{1,2})"""
+              r"""(?<=[^.!?…\n]{20}[.!?…]["”’»)]?[ \t]{1,2})|(?<=[。！？])(?=\S)(?<=[^。！？\n]{8}[。！？]))""")
 
 
 def text_parts(text: Column) -> Column:
@@ -40,18 +41,23 @@ def text_parts(text: Column) -> Column:
 def _windows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per window that has a letter or digit: its 128-bit hash, document, first part and number of parts.
 
-    White space at the end of a part does not count. The array of parts is made once per document, and only hashes leave the row.
+    White space at the end of a part does not count. Each part is hashed once per document; windows combine these
+    hashes, and only they leave the row.
     """
+    trimmed = F.transform(text_parts(F.col(text)), lambda part: F.rtrim(part, F.lit(" \t\r\n")))
     parts = docs.where(F.col(text).isNotNull()).select(
         F.col(doc_id).alias("_doc"), _name(text).alias("_text"),
-        F.transform(text_parts(F.col(text)), lambda part: F.rtrim(part, F.lit(" \t\r\n"))).alias("_parts"))
+        F.transform(trimmed, lambda part: F.struct(
+            F.xxhash64(part).alias("a"), F.xxhash64(F.lit("second"), part).alias("b"), F.length(part).alias("size"),
+            F.rlike(part, F.lit(r"[\p{L}\p{N}]")).alias("filled"))).alias("_parts"))
 
     def window(n: int, counts: str) -> str:
-        run = ", ".join(f"_parts[i + {k}]" for k in range(n))
+        a, b = (", ".join(f"_parts[i + {k}].{name}" for k in range(n)) for name in "ab")
+        filled = " OR ".join(f"_parts[i + {k}].filled" for k in range(n))
         return (f"CASE WHEN i + {n} <= size(_parts) AND ({counts}) THEN named_struct('part', i, 'n', {n}, "
-                f"'filled', rlike(concat({run}), '[\\\\p{{L}}\\\\p{{N}}]'), 'a', xxhash64({n}, {run}), 'b', xxhash64('second', {n}, {run})) END")
+                f"'filled', {filled}, 'a', xxhash64({n}, {a}), 'b', xxhash64({n}, {b})) END")
 
-    one, two = "length(_parts[i])", "length(_parts[i + 1])"
+    one, two = "_parts[i].size", "_parts[i + 1].size"
     windows = [window(1, f"size(_parts) = 1 OR {one} >= {LONG}"),
                window(2, f"size(_parts) = 2 OR ({one} < {LONG} AND {two} < {LONG} AND {one} + {two} >= {LONG})"),
                window(WINDOW, "true")]
