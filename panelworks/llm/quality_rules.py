@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelworks.llm.frames import bound_batches, broadcast_if_small
+from panelworks.llm.frames import bound_batches, broadcast_if_small, packed
 from panelworks.session import materialize
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
@@ -202,8 +202,8 @@ def judge(docs: DataFrame, labels: DataFrame, measured: str = "measures", doc_id
     held_out = slim.where(~base_failed("_m")).join(good, F.col("_id") == F.col("_good"), "left_semi")
     cutoffs = broadcast_if_small(controlled_cutoffs(held_out, "_m", "_stratum", share=share, level=level)
                                  .select(F.col("stratum").alias("_of"), F.col("cutoffs").alias("_cutoffs")))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("base_failed", "kept")]
-    return (docs.withColumns({"_stratum": F.col(stratum), "_m": F.col(measured)})
+    results = ["base_failed", "kept"]
+    return (packed(docs, results, _stratum=F.col(stratum), _m=F.col(measured))
             .join(cutoffs, F.col("_stratum").eqNullSafe(F.col("_of")), "left")
-            .select(*kept, base_failed("_m").alias("base_failed"),
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in results], base_failed("_m").alias("base_failed"),
                     (~base_failed("_m") & passes("_m", "_cutoffs")).alias("kept")))

@@ -103,6 +103,17 @@ def test_a_few_hundred_labels_prove_cutoffs(spark):
     assert all(r.kept == (r.measures.n_symbols == 0) for r in judged)
 
 
+def test_judging_keeps_columns_of_any_name(clashing_docs):
+    names = ["_of", "_cutoffs", "_m", "_stratum", "row", "stratum", "_good", "a.b", "kept"]
+    docs = clashing_docs.select("doc_id", "text", "lang", quality_rules.measures("text").alias("measures"),
+                                *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    judged = quality_rules.judge(docs, clashing_docs.selectExpr("doc_id", "1 AS quality"))
+    assert judged.columns == ["doc_id", "text", "lang", "measures", *names[:-1], "base_failed", "kept"]
+    rows = judged.drop("measures").collect()
+    assert len(rows) == clashing_docs.count() and {tuple(r[3:11]) for r in rows} == {tuple(range(8))}
+    assert all(r.kept != r.base_failed for r in rows)
+
+
 def test_a_rule_that_does_not_suit_a_language_leaves_the_others_at_work(spark):
     # Made up for the test: a language written without spaces, whose words are whole sentences.
     good = spark.range(3000).selectExpr("'zz' AS lang", "named_struct('n_words', 100L, 'word_chars', 2500L, 'n_symbols', 0L, "
