@@ -21,6 +21,8 @@ from panelworks.session import materialize
 MOST_CENTRES, MOST_RINGS = 512, 64
 #: Vectors that the centres are fitted on, for each centre.
 FITTED_PER_CENTRE = 16
+#: Gaps between queries and zones that a task works out at a time.
+GAPS_AT_ONCE = 2_000_000
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -54,30 +56,58 @@ class ZoneMap:
     farthest: np.ndarray
     rows: np.ndarray
 
-    def gaps(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and zone, a distance that no vector of the zone comes below."""
-        own = _distances(vectors, self.centres)[:, self.centre]
+    def gaps(self, vectors: np.ndarray, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Per vector and zone (or those at ``which``), a distance that no vector of the zone comes below."""
+        centres, place = np.unique(self.centre[which], return_inverse=True)
+        own = _distances(vectors, self.centres[centres])[:, place]
         # Distances by matrix products are a little off; the gap must not be too large.
         slack = 1e-6 * (1.0 + own)
-        return np.maximum(np.maximum(self.nearest - own, own - self.farthest) - slack, 0.0)
+        return np.maximum(np.maximum(self.nearest[which] - own, own - self.farthest[which]) - slack, 0.0)
+
+    def _steps(self, n: int) -> list[slice]:
+        step = max(1, GAPS_AT_ONCE // len(self.zone))
+        return [slice(s, s + step) for s in range(0, n, step)]
 
     def home(self, vector: Column) -> Column:
         """The zone in which to search first: of the smallest gap, with the nearest centre."""
         @F.pandas_udf("int")
         def first(vectors: pd.Series) -> pd.Series:
-            values = np.stack(vectors.to_numpy()).astype(np.float64)
-            order = self.gaps(values) + 1e-3 * _distances(values, self.centres)[:, self.centre]
-            return pd.Series(self.zone[order.argmin(axis=1)])
+            found = []
+            for part in self._steps(len(vectors)):
+                values = np.stack(vectors.iloc[part].to_numpy()).astype(np.float64)
+                order = self.gaps(values) + 1e-3 * _distances(values, self.centres)[:, self.centre]
+                found.append(self.zone[order.argmin(axis=1)])
+            return pd.Series(np.concatenate(found) if found else [], dtype="int32")
         return first(vector)
 
-    def others(self, vector: Column, home: Column, most: Column) -> Column:
-        """The other zones that may hold a vector at a squared distance of at most ``most``."""
+    def areas(self, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Zones put together to areas of about ``most_rows`` rows: per zone its first area and their number.
+
+        Only a zone with more rows than that has several areas, and shares them with no other.
+        """
+        first, parts, area, filled = [], [], 0, 0
+        for rows in self.rows.tolist():
+            if filled and filled + rows > most_rows:
+                area, filled = area + 1, 0
+            first.append(area)
+            parts.append(math.ceil(rows / most_rows))
+            area, filled = (area + parts[-1], 0) if parts[-1] > 1 else (area, filled + rows)
+        return np.array(first), np.array(parts)
+
+    def open_areas(self, vector: Column, home: Column, most: Column, first: np.ndarray, parts: np.ndarray) -> Column:
+        """The areas with a zone, other than ``home``, that may hold a vector at a squared distance of at most ``most``."""
+        _, starts = np.unique(first, return_index=True)
+
         @F.pandas_udf("array<int>")
-        def open_zones(vectors: pd.Series, homes: pd.Series, limits: pd.Series) -> pd.Series:
-            gaps = self.gaps(np.stack(vectors.to_numpy()).astype(np.float64))
-            near = (gaps * gaps <= limits.to_numpy()[:, None]) & (self.zone[None, :] != homes.to_numpy()[:, None])
-            return pd.Series([self.zone[row].tolist() for row in near])
-        return open_zones(vector, home, most)
+        def reached(vectors: pd.Series, homes: pd.Series, limits: pd.Series) -> pd.Series:
+            found = []
+            for part in self._steps(len(vectors)):
+                gaps = self.gaps(np.stack(vectors.iloc[part].to_numpy()).astype(np.float64))
+                near = (gaps * gaps <= limits.to_numpy()[part, None]) & (self.zone[None, :] != homes.to_numpy()[part, None])
+                open_ = np.repeat(np.logical_or.reduceat(near, starts, axis=1), parts[starts], axis=1)
+                found += [np.flatnonzero(row).astype(np.int32) for row in open_]
+            return pd.Series(found, dtype=object)
+        return reached(vector, home, most)
 
 
 def build_zones(corpus: DataFrame, zone_rows: int) -> tuple[DataFrame, ZoneMap | None]:

@@ -5,10 +5,11 @@ counts, L2-normalise).  A caller may pass any batch encoder instead; it runs
 as an Arrow-batched iterator UDF.
 
 Search is exact.  The corpus is cut into zones around centres, and a query visits
-only those that can hold one of its neighbours.  A zone's queries and vectors meet in
-blocks of bounded size; each grouped task computes distances with matrix operations and
-emits only its ``k`` best per query, so neither all pairs nor an unbounded group ever
-materialise.  A window group limit then merges the winners.
+only those that can hold one of its neighbours.  It is first compared with its own zone.  For
+the others, many zones form an area, and a query is sent once to an area, not to each of its zones.
+Queries and vectors meet in blocks of bounded size; each grouped task computes distances with
+matrix operations and emits only its ``k`` best per query, so neither all pairs nor an unbounded
+group ever materialise.  A window group limit then merges the winners.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from panelworks.session import materialize
 HASH_DIMS = 512
 BLOCK_ROWS = 4096
 ZONE_ROWS = 512
+#: Bytes of vectors, as doubles, that one task holds of either side.
+AREA_BYTES = 64 << 20
 
 # Prompt that frames the retrieved context for a question; {context} and
 # {question} are filled per question.
@@ -179,6 +182,110 @@ def _search_zones(routed: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, e
             .applyInPandas(_block_topk(k, exclude_same_id), "qid long, cid long, dist double"))
 
 
+def _nearest_few(rows: np.ndarray, near: np.ndarray, slack: np.ndarray, n: int) -> np.ndarray:
+    """Which candidates can be among the ``n`` nearest of their row, given that ``near`` is off by up to ``slack``."""
+    order = np.lexsort((near, rows))
+    r = rows[order]
+    last = np.searchsorted(r, r) + n - 1
+    crowded = last < np.searchsorted(r, r, side="right")
+    limit = np.where(crowded, near[order[np.minimum(last, len(r) - 1)]] + 2 * slack[order], np.inf)
+    return order[near[order] <= limit]
+
+
+def _exact_distances(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray) -> np.ndarray:
+    """Squared distances of pairs of rows, a few at a time, so that they stay in the processor's cache."""
+    out, step = np.empty(len(at_a)), 1 + 65_536 // a.shape[1]
+    for s in range(0, len(out), step):
+        diff = a[at_a[s:s + step]] - b[at_b[s:s + step]]
+        out[s:s + step] = (diff * diff).sum(axis=1)
+    return out
+
+
+def _keep_best(best: np.ndarray, ids: np.ndarray, rows: np.ndarray, dist: np.ndarray, cids: np.ndarray) -> None:
+    """Put candidates among the best of their queries (``best`` and ``ids``: a row per query, in order)."""
+    touched, k = np.unique(rows), best.shape[1]
+    r = np.concatenate([np.repeat(touched, k), rows])
+    d = np.concatenate([best[touched].ravel(), dist])
+    c = np.concatenate([ids[touched].ravel(), cids])
+    order = np.lexsort((c, d, r))
+    r, d, c = r[order], d[order], c[order]
+    rank = np.arange(len(r)) - np.searchsorted(r, r)
+    keep = rank < k
+    best[r[keep], rank[keep]], ids[r[keep], rank[keep]] = d[keep], c[keep]
+
+
+def _area_topk(zones: ZoneMap, k: int):
+    """The ``k`` best of every query in the zones of one area that may hold any, but for the query's own zone.
+
+    Queries come with the squared distance of the ``k``-th best that they have (``most``). A matrix product in single
+    precision finds what may be as near; exact distances decide.
+    """
+    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame({"qid": np.zeros(0, np.int64), "cid": np.zeros(0, np.int64), "dist": np.zeros(0)})
+        c = c.sort_values("zone")
+        present, starts = np.unique(c["zone"].to_numpy(), return_index=True)
+        which, ends = np.searchsorted(zones.zone, present), np.append(starts[1:], len(c))
+        qids, homes, limits = q["qid"].to_numpy(np.int64), q["home"].to_numpy(), q["most"].to_numpy(np.float64)
+        cids, qm, cm = c["cid"].to_numpy(np.int64), np.stack(q["qv"].to_numpy()), np.stack(c["cv"].to_numpy())
+        dim, middle = cm.shape[1], cm.mean(axis=0, dtype=np.float64)
+        ca = cm - middle
+        cn = (ca * ca).sum(axis=1)
+        kind = np.float32 if max(cn.max(), np.square(qm - middle).sum(axis=1).max()) < 1e30 else np.float64
+        ca = np.column_stack([ca, cn]).astype(kind)
+        error = 0.5 * (dim + 8) * np.finfo(kind).eps  # of a sum of so many products, as a share of their sizes
+        out = []
+        for s in range(0, len(q), BLOCK_ROWS):
+            qv, qid, most = qm[s:s + BLOCK_ROWS].astype(np.float64), qids[s:s + BLOCK_ROWS], limits[s:s + BLOCK_ROWS].copy()
+            qa = qv - middle
+            qn = (qa * qa).sum(axis=1)
+            qa = np.column_stack([-2.0 * qa, np.ones(len(qa))]).astype(kind)
+            gaps = zones.gaps(qv, which)
+            best, ids = np.full((len(qv), k), np.inf), np.full((len(qv), k), -1, dtype=np.int64)
+            for i, (start, end) in enumerate(zip(starts, ends)):
+                asking = np.flatnonzero((gaps[:, i] ** 2 <= most) & (homes[s:s + BLOCK_ROWS] != present[i]))
+                for t in range(0, len(asking), step := max(1, 4_000_000 // (end - start))):
+                    at = asking[t:t + step]
+                    # Squared distances less the query's own square, which is the same for its whole row.
+                    near = qa[at] @ ca[start:end].T
+                    slack, bound = error * (qn[at] + 2 * cn[start:end].max()), most[at] - qn[at]
+                    rows, cols = np.nonzero(near <= (bound + slack)[:, None])
+                    few = _nearest_few(rows, near[rows, cols], slack[rows], k)
+                    r, col = at[rows[few]], cols[few] + start
+                    exact = _exact_distances(cm, col, qv, r)
+                    keep = exact <= most[r]
+                    _keep_best(best, ids, r[keep], exact[keep], cids[col[keep]])
+                    most[at] = np.minimum(most[at], best[at, -1])
+            row, rank = np.nonzero(np.isfinite(best))
+            out.append(pd.DataFrame({"qid": qid[row], "cid": ids[row, rank], "dist": best[row, rank]}))
+        return pd.concat(out)
+    return run
+
+
+def _search_areas(asking: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, block_rows: int) -> DataFrame:
+    """The ``k`` best of every query (``qid``, ``qv``, ``home``, ``most``) outside its own zone, from each area it reaches.
+
+    Blocks are as large as memory allows, since every vector is sent to each block of the other side, but small enough for
+    all tasks to have work.
+    """
+    n_q, n_c = asking.count(), int(zones.rows.sum())
+    fits = max(1, AREA_BYTES // (8 * max(1, zones.centres.shape[1])))
+    tasks = 2 * int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q_parts = max(math.ceil(n_q / fits), min(math.ceil(n_q / block_rows), round(math.sqrt(tasks * n_q / n_c))), 1)
+    c_parts = max(math.ceil(n_c / fits), min(math.ceil(n_c / block_rows), math.ceil(tasks / q_parts)))
+    first, parts = zones.areas(math.ceil(n_c / c_parts))
+    places = F.broadcast(asking.sparkSession.createDataFrame(
+        [*zip(zones.zone.tolist(), first.tolist(), parts.tolist())], "zone int, first int, parts int"))
+    reached = zones.open_areas(F.col("qv"), F.col("home"), F.col("most"), first, parts)
+    q = asking.select("qid", "qv", "home", "most", F.pmod(F.xxhash64("qid"), F.lit(q_parts)).cast("int").alias("qb"),
+                      F.explode(reached).alias("area"))
+    c = zoned.join(places, "zone").select(
+        "cid", "cv", "zone", (F.col("first") + F.pmod(F.xxhash64("cid"), "parts")).cast("int").alias("area"),
+        F.explode(F.sequence(F.lit(0), F.lit(q_parts - 1))).alias("qb"))
+    return (q.groupBy("area", "qb").cogroup(c.groupBy("area", "qb"))
+            .applyInPandas(_area_topk(zones, k), "qid long, cid long, dist double"))
+
+
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_id: str = "question_id",
                        corpus_id: str = "vec_id", query_vec: str = "embedding", corpus_vec: str = "embedding",
                        exclude_same_id: bool = False, block_rows: int = BLOCK_ROWS, zone_rows: int = ZONE_ROWS) -> DataFrame:
@@ -188,9 +295,9 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_
     id.  With ``exclude_same_id`` a row is never its own neighbour (for a table
     searched against itself).  Vectors are compared as doubles.
 
-    A query is first compared with the zone around it. Its ``k`` best there rule out most other zones (see
-    ``metric_index``), and only the rest is searched. Of equal corpus vectors only the ``k + 1`` smallest ids can be
-    neighbours, so no more are indexed.
+    A query is first compared with the zone around it. Its best there rule out most other zones (see
+    ``metric_index``), and only the rest is searched. Equal query vectors are searched once. Of equal corpus vectors
+    only the ``k + 1`` smallest ids can be neighbours, so no more are indexed.
     """
     q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qv")).where("qv IS NOT NULL")
     c = corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("cv")).where("cv IS NOT NULL")
@@ -198,21 +305,27 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_
     distinct = c.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
     zoned, zones = build_zones(materialize(distinct), zone_rows)
     best = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("cid").asc())
+    n = k + 1 if exclude_same_id else k  # a row may find itself, which is left out in the end
 
-    def top(found: DataFrame) -> DataFrame:
-        return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    def top(found: DataFrame, most: int) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
 
     if zones is None:
         found = q.sparkSession.createDataFrame([], "qid long, cid long, dist double")
     else:
-        homes = materialize(q.withColumn("zone", zones.home(F.col("qv"))))
-        first = materialize(top(_search_zones(homes, zoned, zones, k, exclude_same_id, block_rows)).drop("rank"))
-        limits = first.groupBy("qid").agg(F.when(F.count("*") == k, F.max("dist")).alias("limit"))
-        far = F.coalesce("limit", F.lit(float("inf")))
-        routed = materialize(homes.join(limits, "qid", "left").select(
-            "qid", "qv", F.explode(zones.others(F.col("qv"), F.col("zone"), far)).alias("zone")))
-        found = first.union(_search_zones(routed, zoned, zones, k, exclude_same_id, block_rows))
-    return top(found).select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("cid").alias("vec_id"), "dist")
+        same = Window.partitionBy(F.xxhash64("qv"), "qv").orderBy("qid")
+        numbered = materialize(q.select("qid", F.first("qid").over(same).alias("asked"), F.row_number().over(same).alias("copy"),
+                                        F.when(F.col("copy") == 1, F.col("qv")).alias("qv")))
+        homes = materialize(numbered.where("copy = 1").select(F.col("asked").alias("qid"), "qv", zones.home(F.col("qv")).alias("zone")))
+        first = materialize(top(_search_zones(homes, zoned, zones, n, False, block_rows), n).drop("rank"))
+        limits = first.groupBy("qid").agg(F.when(F.count("*") == n, F.max("dist")).alias("limit"))
+        asking = materialize(homes.join(limits, "qid", "left").select(
+            "qid", "qv", F.col("zone").alias("home"), F.coalesce("limit", F.lit(float("inf"))).alias("most")))
+        hits = top(first.union(_search_areas(asking, zoned, zones, n, block_rows)), n)
+        found = numbered.select("qid", "asked").join(hits.select(F.col("qid").alias("asked"), "cid", "dist"), "asked")
+        if exclude_same_id:
+            found = found.where("qid <> cid")
+    return top(found, k).select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("cid").alias("vec_id"), "dist")
 
 
 def assemble_context(hits: DataFrame, chunks: DataFrame, questions: DataFrame, template: str = PROMPT_TEMPLATE,
