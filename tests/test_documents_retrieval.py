@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelworks.operators import documents, retrieval
+from panelworks.operators.metric_index import ZoneMap
 from panelworks.plans import retrieval_jobs
 
 
@@ -55,6 +57,17 @@ def test_chunk_prefers_paragraphs_and_handles_empty(spark):
     _check_chunk_laws(texts, chunks)
 
 
+def test_a_long_text_leaves_in_several_batches():
+    # A made-up text for the test.
+    text = "word " * 700_000
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 8]), pa.array([text, "end"])], ["c0", "text"])
+    out = list(documents._chunk_rows(1000, 200)(iter([batch])))
+    assert len(out) > 3 and max(sum(map(len, b.column(3).to_pylist())) for b in out) < documents.CHARS_AT_ONCE + 1000
+    rows = [r for b in out for r in zip(*[c.to_pylist() for c in b.columns])]
+    assert rows[-1] == (8, 0, 0, "end")
+    _check_chunk_laws({7: text}, {7: [r[1:] for r in rows if r[0] == 7]})
+
+
 def test_summary_document_says_na(spark):
     df = spark.createDataFrame([], "country string, year int")
     row = documents.summary_document(df).first()
@@ -126,6 +139,27 @@ def test_far_zones_are_left_out(spark, monkeypatch):
     assert len(got) == 480 * 4
 
 
+def test_small_zones_share_an_area():
+    none = np.zeros(5)
+    zones = ZoneMap(np.zeros((1, 2)), np.arange(5), none.astype(int), none, none, np.array([3, 3, 10, 2, 5]))
+    first, parts = zones.areas(6)
+    assert first.tolist() == [0, 0, 1, 3, 4] and parts.tolist() == [1, 1, 2, 1, 1]
+
+
+def test_equal_queries_over_many_zones(spark):
+    # Vectors without clusters, and forty queries without any direction that are all equal.
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=(400, 6))
+    asked = np.concatenate([data[:20] + 0.1, np.zeros((40, 6))])
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "question_id long, embedding array<double>")
+    got = retrieval.nearest_neighbours(queries, corpus, k=3, block_rows=50, zone_rows=10).collect()
+    assert len(got) == 3 * len(asked)
+    for row in got:
+        d = ((data - asked[row["question_id"]]) ** 2).sum(axis=1)
+        assert row["vec_id"] == np.lexsort((np.arange(400), d))[row["rank"] - 1]
+
+
 def test_context_keeps_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1)], "question_id long, rank int, vec_id long, dist double")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "chunk_id long, text string")
