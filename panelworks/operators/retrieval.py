@@ -10,6 +10,8 @@ the others, many zones form an area, and a query is sent once to an area, not to
 Queries and vectors meet in blocks of bounded size; each grouped task computes distances with
 matrix operations and emits only its ``k`` best per query, so neither all pairs nor an unbounded
 group ever materialise.  A window group limit then merges the winners.
+
+Zones pay off only for many queries. Few ones meet the corpus part by part, which moves every vector once.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BLOCK_ROWS = 4096
 ZONE_ROWS = 512
 #: Bytes of vectors, as doubles, that one task holds of either side.
 AREA_BYTES = 64 << 20
+#: Corpus rows for each query from which on queries count as few.
+ROWS_PER_FEW = 16
 
 # Prompt that frames the retrieved context for a question; {context} and
 # {question} are filled per question.
@@ -214,20 +218,36 @@ def _keep_best(best: np.ndarray, ids: np.ndarray, rows: np.ndarray, dist: np.nda
     best[r[keep], rank[keep]], ids[r[keep], rank[keep]] = d[keep], c[keep]
 
 
-def _area_topk(zones: ZoneMap, k: int):
+def _few_copies(c: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The rows without those of equal vectors that ``k`` smaller ids have too."""
+    c = c.sort_values("cid")
+    return c[c.groupby(c["cv"].map(np.ndarray.tobytes).to_numpy()).cumcount() < k]
+
+
+def _area_topk(zones: ZoneMap | None, k: int):
     """The ``k`` best of every query in the zones of one area that may hold any, but for the query's own zone.
 
+    Without zones, all rows are compared: a few first, then twice as many each time, as those before leave few candidates.
+
     Queries come with the squared distance of the ``k``-th best that they have (``most``). A matrix product in single
     precision finds what may be as near; exact distances decide.
     """
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame({"qid": np.zeros(0, np.int64), "cid": np.zeros(0, np.int64), "dist": np.zeros(0)})
-        c = c.sort_values("zone")
-        present, starts = np.unique(c["zone"].to_numpy(), return_index=True)
-        which, ends = np.searchsorted(zones.zone, present), np.append(starts[1:], len(c))
+        if zones is None:
+            c = _few_copies(c, k)
+            starts = np.array([0, *(64 << i for i in range(len(c).bit_length()) if 64 << i < len(c))])
+            present = np.arange(len(starts))
+        else:
+            c = c.sort_values("zone")
+            present, starts = np.unique(c["zone"].to_numpy(), return_index=True)
+            which = np.searchsorted(zones.zone, present)
+        ends = np.append(starts[1:], len(c))
         qids, homes, limits = q["qid"].to_numpy(np.int64), q["home"].to_numpy(), q["most"].to_numpy(np.float64)
         cids, qm, cm = c["cid"].to_numpy(np.int64), np.stack(q["qv"].to_numpy()), np.stack(c["cv"].to_numpy())
+        if qm.shape[1] != cm.shape[1]:
+            raise ValueError("query and corpus vectors differ in length")
         dim, middle = cm.shape[1], cm.mean(axis=0, dtype=np.float64)
         ca = cm - middle
         cn = (ca * ca).sum(axis=1)
@@ -240,7 +260,7 @@ def _area_topk(zones: ZoneMap, k: int):
             qa = qv - middle
             qn = (qa * qa).sum(axis=1)
             qa = np.column_stack([-2.0 * qa, np.ones(len(qa))]).astype(kind)
-            gaps = zones.gaps(qv, which)
+            gaps = np.zeros((len(qv), len(starts))) if zones is None else zones.gaps(qv, which)
             best, ids = np.full((len(qv), k), np.inf), np.full((len(qv), k), -1, dtype=np.int64)
             for i, (start, end) in enumerate(zip(starts, ends)):
                 asking = np.flatnonzero((gaps[:, i] ** 2 <= most) & (homes[s:s + BLOCK_ROWS] != present[i]))
@@ -286,6 +306,21 @@ def _search_areas(asking: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, b
             .applyInPandas(_area_topk(zones, k), "qid long, cid long, dist double"))
 
 
+def _search_parts(asked: DataFrame, corpus: DataFrame, n_q: int, n_c: int, k: int) -> DataFrame:
+    """The ``k`` best of every query (``qid``, ``qv``) in each part of the corpus (``cid``, ``cv``); all queries go to all parts."""
+    dims = asked.select(F.size("qv")).first()
+    fits = max(1, AREA_BYTES // (8 * max(1, dims[0] if dims else 1)))
+    tasks = 2 * int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q_parts = max(1, math.ceil(n_q / (2 * fits)))
+    c_parts = max(1, math.ceil(n_c / fits), min(tasks, math.ceil(n_c / BLOCK_ROWS)))
+    q = asked.select("qid", "qv", F.lit(-1).alias("home"), F.lit(float("inf")).alias("most"), F.pmod(F.xxhash64("qid"), F.lit(q_parts)).alias("qb"),
+                     F.explode(F.sequence(F.lit(0), F.lit(c_parts - 1))).alias("part"))
+    c = corpus.select("cid", "cv", F.pmod(F.xxhash64("cid"), F.lit(c_parts)).cast("int").alias("part"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_parts - 1).cast("long"))).alias("qb"))
+    return (q.groupBy("part", "qb").cogroup(c.groupBy("part", "qb"))
+            .applyInPandas(_area_topk(None, k), "qid long, cid long, dist double"))
+
+
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_id: str = "question_id",
                        corpus_id: str = "vec_id", query_vec: str = "embedding", corpus_vec: str = "embedding",
                        exclude_same_id: bool = False, block_rows: int = BLOCK_ROWS, zone_rows: int = ZONE_ROWS) -> DataFrame:
@@ -295,36 +330,40 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_
     id.  With ``exclude_same_id`` a row is never its own neighbour (for a table
     searched against itself).  Vectors are compared as doubles.
 
-    A query is first compared with the zone around it. Its best there rule out most other zones (see
+    Few queries are compared with all vectors. Of many, a query is first compared with the zone around it. Its best there rule out most other zones (see
     ``metric_index``), and only the rest is searched. Equal query vectors are searched once. Of equal corpus vectors
     only the ``k + 1`` smallest ids can be neighbours, so no more are indexed.
     """
     q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("qv")).where("qv IS NOT NULL")
     c = corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("cv")).where("cv IS NOT NULL")
-    equal = Window.partitionBy(F.xxhash64("cv"), "cv").orderBy("cid")
-    distinct = c.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
-    zoned, zones = build_zones(materialize(distinct), zone_rows)
     best = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("cid").asc())
     n = k + 1 if exclude_same_id else k  # a row may find itself, which is left out in the end
 
     def top(found: DataFrame, most: int) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
 
-    if zones is None:
-        found = q.sparkSession.createDataFrame([], "qid long, cid long, dist double")
+    same = Window.partitionBy(F.xxhash64("qv"), "qv").orderBy("qid")
+    numbered = materialize(q.select("qid", F.first("qid").over(same).alias("asked"), F.row_number().over(same).alias("copy"),
+                                    F.when(F.col("copy") == 1, F.col("qv")).alias("qv")))
+    asked = numbered.where("copy = 1").select(F.col("asked").alias("qid"), "qv")
+    n_q, n_c = asked.count(), c.count()
+    if n_q * ROWS_PER_FEW <= n_c:
+        hits = top(_search_parts(asked, c, n_q, n_c, n), n)
     else:
-        same = Window.partitionBy(F.xxhash64("qv"), "qv").orderBy("qid")
-        numbered = materialize(q.select("qid", F.first("qid").over(same).alias("asked"), F.row_number().over(same).alias("copy"),
-                                        F.when(F.col("copy") == 1, F.col("qv")).alias("qv")))
-        homes = materialize(numbered.where("copy = 1").select(F.col("asked").alias("qid"), "qv", zones.home(F.col("qv")).alias("zone")))
+        equal = Window.partitionBy(F.xxhash64("cv"), "cv").orderBy("cid")
+        distinct = c.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+        zoned, zones = build_zones(materialize(distinct), zone_rows)
+        if zones is None:
+            return q.sparkSession.createDataFrame([], "question_id long, rank int, vec_id long, dist double")
+        homes = materialize(asked.select("qid", "qv", zones.home(F.col("qv")).alias("zone")))
         first = materialize(top(_search_zones(homes, zoned, zones, n, False, block_rows), n).drop("rank"))
         limits = first.groupBy("qid").agg(F.when(F.count("*") == n, F.max("dist")).alias("limit"))
         asking = materialize(homes.join(limits, "qid", "left").select(
             "qid", "qv", F.col("zone").alias("home"), F.coalesce("limit", F.lit(float("inf"))).alias("most")))
         hits = top(first.union(_search_areas(asking, zoned, zones, n, block_rows)), n)
-        found = numbered.select("qid", "asked").join(hits.select(F.col("qid").alias("asked"), "cid", "dist"), "asked")
-        if exclude_same_id:
-            found = found.where("qid <> cid")
+    found = numbered.select("qid", "asked").join(hits.select(F.col("qid").alias("asked"), "cid", "dist"), "asked")
+    if exclude_same_id:
+        found = found.where("qid <> cid")
     return top(found, k).select(F.col("qid").alias("question_id"), F.col("rank").cast("int"), F.col("cid").alias("vec_id"), "dist")
 
 

@@ -160,6 +160,25 @@ def test_equal_queries_over_many_zones(spark):
         assert row["vec_id"] == np.lexsort((np.arange(400), d))[row["rank"] - 1]
 
 
+def test_few_queries_meet_the_corpus_without_zones(spark, monkeypatch):
+    # Made-up vectors: many are equal, so that ids decide, and one part of the corpus holds more rows than are compared at first.
+    rng = np.random.default_rng(11)
+    vectors = np.concatenate([np.repeat(rng.integers(-2, 3, (40, 6)), 30, axis=0), rng.integers(-2, 3, (300, 6))]).astype(np.float64)
+    asked = np.concatenate([vectors[:3], vectors[1200:1203], vectors[:1], np.full((1, 6), 9.0)])
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(3)
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "question_id long, embedding array<double>")
+
+    def no_zones(*_):
+        raise AssertionError("zones were built for a few queries")
+    monkeypatch.setattr(retrieval, "build_zones", no_zones)
+    monkeypatch.setattr(retrieval, "BLOCK_ROWS", 400)
+    got = retrieval.nearest_neighbours(queries, corpus, k=5).collect()
+    for i, q in enumerate(asked):
+        dist = ((vectors - q) ** 2).sum(axis=1)
+        expected = [(int(j), dist[j]) for j in np.lexsort((np.arange(len(dist)), dist))[:5]]
+        assert [(r["vec_id"], r["dist"]) for r in sorted(got, key=lambda r: r["rank"]) if r["question_id"] == i] == expected
+
+
 def test_context_keeps_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1)], "question_id long, rank int, vec_id long, dist double")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "chunk_id long, text string")
