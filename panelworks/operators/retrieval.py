@@ -11,7 +11,8 @@ Queries and vectors meet in blocks of bounded size; each grouped task computes d
 matrix operations and emits only its ``k`` best per query, so neither all pairs nor an unbounded
 group ever materialise.  A window group limit then merges the winners.
 
-Zones pay off only for many queries. Few ones meet the corpus part by part, which moves every vector once.
+Zones pay off only for many queries. Few ones meet the corpus part by part, which moves every vector once. Those that
+share their words are compared together, by the elements of these words only.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ ZONE_ROWS = 512
 AREA_BYTES = 64 << 20
 #: Corpus rows for each query from which on queries count as few.
 ROWS_PER_FEW = 16
+#: Queries and corpus rows whose products stay in the processor's cache, and rows whose least distance is looked at first.
+QUERIES_AT_ONCE, TILE_ROWS, GROUP_ROWS = 64, 2048, 128
 
 # Prompt that frames the retrieved context for a question; {context} and
 # {question} are filled per question.
@@ -224,25 +227,18 @@ def _few_copies(c: pd.DataFrame, k: int) -> pd.DataFrame:
     return c[c.groupby(c["cv"].map(np.ndarray.tobytes).to_numpy()).cumcount() < k]
 
 
-def _area_topk(zones: ZoneMap | None, k: int):
+def _area_topk(zones: ZoneMap, k: int):
     """The ``k`` best of every query in the zones of one area that may hold any, but for the query's own zone.
 
-    Without zones, all rows are compared: a few first, then twice as many each time, as those before leave few candidates.
-
     Queries come with the squared distance of the ``k``-th best that they have (``most``). A matrix product in single
     precision finds what may be as near; exact distances decide.
     """
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame({"qid": np.zeros(0, np.int64), "cid": np.zeros(0, np.int64), "dist": np.zeros(0)})
-        if zones is None:
-            c = _few_copies(c, k)
-            starts = np.array([0, *(64 << i for i in range(len(c).bit_length()) if 64 << i < len(c))])
-            present = np.arange(len(starts))
-        else:
-            c = c.sort_values("zone")
-            present, starts = np.unique(c["zone"].to_numpy(), return_index=True)
-            which = np.searchsorted(zones.zone, present)
+        c = c.sort_values("zone")
+        present, starts = np.unique(c["zone"].to_numpy(), return_index=True)
+        which = np.searchsorted(zones.zone, present)
         ends = np.append(starts[1:], len(c))
         qids, homes, limits = q["qid"].to_numpy(np.int64), q["home"].to_numpy(), q["most"].to_numpy(np.float64)
         cids, qm, cm = c["cid"].to_numpy(np.int64), np.stack(q["qv"].to_numpy()), np.stack(c["cv"].to_numpy())
@@ -260,7 +256,7 @@ def _area_topk(zones: ZoneMap | None, k: int):
             qa = qv - middle
             qn = (qa * qa).sum(axis=1)
             qa = np.column_stack([-2.0 * qa, np.ones(len(qa))]).astype(kind)
-            gaps = np.zeros((len(qv), len(starts))) if zones is None else zones.gaps(qv, which)
+            gaps = zones.gaps(qv, which)
             best, ids = np.full((len(qv), k), np.inf), np.full((len(qv), k), -1, dtype=np.int64)
             for i, (start, end) in enumerate(zip(starts, ends)):
                 asking = np.flatnonzero((gaps[:, i] ** 2 <= most) & (homes[s:s + BLOCK_ROWS] != present[i]))
@@ -282,6 +278,70 @@ def _area_topk(zones: ZoneMap | None, k: int):
     return run
 
 
+def _alike_first(vectors: np.ndarray) -> np.ndarray:
+    """An order in which vectors with the same non-zero elements stand together; elements that many have count first."""
+    filled = vectors != 0
+    bits = np.packbits(filled[:, np.argsort(-filled.sum(axis=0), kind="stable")], axis=1)
+    return np.argsort(np.ascontiguousarray(bits).view(f"S{bits.shape[1]}").ravel(), kind="stable")
+
+
+def _part_topk(k: int):
+    """The ``k`` best of every query among all rows of one part.
+
+    Vectors of short texts are mostly zeros. Queries that share their words are compared together, by the elements that any
+    of them has. A matrix product in single precision gives the least distance in each group of rows; only groups that may
+    hold one of the ``k`` best are looked into, and exact distances decide.
+    """
+    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame({"qid": np.zeros(0, np.int64), "cid": np.zeros(0, np.int64), "dist": np.zeros(0)})
+        c = _few_copies(c, k)
+        cids, qm, cm = c["cid"].to_numpy(np.int64), np.stack(q["qv"].to_numpy()), np.stack(c["cv"].to_numpy())
+        if qm.shape[1] != cm.shape[1]:
+            raise ValueError("query and corpus vectors differ in length")
+        order = _alike_first(qm)
+        qids, qm = q["qid"].to_numpy(np.int64)[order], qm[order]
+        (n, dim), sparse = cm.shape, 4 * np.count_nonzero(qm) < qm.size
+        # Around their middle, distances by products are more precise, but no element stays zero.
+        middle = np.zeros(dim, cm.dtype) if sparse else cm.mean(axis=0, dtype=np.float64)
+        group = max(1, min(GROUP_ROWS, n // (8 * k)))
+        width = group * max(1, TILE_ROWS // group)
+        parts = [slice(s, s + width) for s in range(0, n, width)]
+        squares = [np.square(cm[part] - middle, dtype=np.float64).sum(axis=1) for part in parts]
+        most = max(square.max() for square in squares)
+        kind = np.float32 if max(most, np.square(qm - middle).sum(axis=1).max()) < 1e30 else np.float64
+        tiles = np.zeros((len(parts), dim + 1, width), dtype=kind)
+        tiles[:, dim] = np.inf
+        for tile, part, square in zip(tiles, parts, squares):
+            tile[:dim, :len(square)], tile[dim, :len(square)] = (cm[part] - middle).T, square
+        error = 0.5 * (dim + 8) * np.finfo(kind).eps  # of a sum of so many products, as a share of their sizes
+        out = []
+        for s in range(0, len(qm), QUERIES_AT_ONCE):
+            qv = qm[s:s + QUERIES_AT_ONCE].astype(np.float64)
+            qa = qv - middle
+            slack = error * ((qa * qa).sum(axis=1) + 2 * most)
+            qa = np.column_stack([-2.0 * qa, np.ones(len(qa))]).astype(kind)
+            used = np.flatnonzero(qa.any(axis=0)) if sparse else slice(None)
+            qa = np.ascontiguousarray(qa[:, used])
+            # Squared distances less the query's own square, which is the same for its whole row.
+            near = np.empty((len(tiles), len(qa), width), dtype=kind)
+            for tile, found in zip(tiles, near):
+                np.matmul(qa, tile[used], out=found)
+            near = near.reshape(len(tiles), len(qa), -1, group).transpose(1, 0, 2, 3)
+            least = near.min(axis=3).reshape(len(qa), -1)
+            bound = np.partition(least, k - 1, axis=1)[:, k - 1] + 2 * slack if least.shape[1] >= k else np.full(len(qa), np.inf)
+            rows, groups = np.nonzero(least <= bound[:, None])
+            at, place = np.nonzero(near[rows, groups // near.shape[2], groups % near.shape[2]] <= bound[rows, None])
+            r, col = rows[at], groups[at] * group + place
+            r, col = r[col < n], col[col < n]
+            exact = _exact_distances(cm, col, qv, r)
+            best = np.lexsort((cids[col], exact, r))
+            best = best[np.arange(len(r)) - np.searchsorted(r, r[best]) < k]
+            out.append(pd.DataFrame({"qid": qids[s + r[best]], "cid": cids[col[best]], "dist": exact[best]}))
+        return pd.concat(out)
+    return run
+
+
 def _search_areas(asking: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, block_rows: int) -> DataFrame:
     """The ``k`` best of every query (``qid``, ``qv``, ``home``, ``most``) outside its own zone, from each area it reaches.
 
@@ -309,16 +369,16 @@ def _search_areas(asking: DataFrame, zoned: DataFrame, zones: ZoneMap, k: int, b
 def _search_parts(asked: DataFrame, corpus: DataFrame, n_q: int, n_c: int, k: int) -> DataFrame:
     """The ``k`` best of every query (``qid``, ``qv``) in each part of the corpus (``cid``, ``cv``); all queries go to all parts."""
     dims = asked.select(F.size("qv")).first()
-    fits = max(1, AREA_BYTES // (8 * max(1, dims[0] if dims else 1)))
+    fits = max(1, AREA_BYTES // (4 * max(1, dims[0] if dims else 1)))  # in single precision
     tasks = 2 * int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    q_parts = max(1, math.ceil(n_q / (2 * fits)))
+    q_parts = max(1, math.ceil(n_q / fits))
     c_parts = max(1, math.ceil(n_c / fits), min(tasks, math.ceil(n_c / BLOCK_ROWS)))
-    q = asked.select("qid", "qv", F.lit(-1).alias("home"), F.lit(float("inf")).alias("most"), F.pmod(F.xxhash64("qid"), F.lit(q_parts)).alias("qb"),
+    q = asked.select("qid", "qv", F.pmod(F.xxhash64("qid"), F.lit(q_parts)).alias("qb"),
                      F.explode(F.sequence(F.lit(0), F.lit(c_parts - 1))).alias("part"))
     c = corpus.select("cid", "cv", F.pmod(F.xxhash64("cid"), F.lit(c_parts)).cast("int").alias("part"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_parts - 1).cast("long"))).alias("qb"))
     return (q.groupBy("part", "qb").cogroup(c.groupBy("part", "qb"))
-            .applyInPandas(_area_topk(None, k), "qid long, cid long, dist double"))
+            .applyInPandas(_part_topk(k), "qid long, cid long, dist double"))
 
 
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 4, query_id: str = "question_id",

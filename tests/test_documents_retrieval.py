@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +180,23 @@ def test_few_queries_meet_the_corpus_without_zones(spark, monkeypatch):
         assert [(r["vec_id"], r["dist"]) for r in sorted(got, key=lambda r: r["rank"]) if r["question_id"] == i] == expected
 
 
+def test_questions_are_compared_by_their_own_words(monkeypatch):
+    # Made-up vectors of long and short texts; one question has no word, so that all rows are about as near to it.
+    rng = np.random.default_rng(5)
+    corpus = (rng.random((3000, 200)) * (rng.random((3000, 200)) < 0.2)).astype(np.float32)
+    asked = np.zeros((150, 200), dtype=np.float32)
+    for i in range(1, len(asked)):
+        asked[i, [0, 1, 2 + i % 3, 5 + i]] = 0.5
+    widths, product = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: widths.append(a.shape[1]) or product(a, b, out=out))
+    got = retrieval._part_topk(4)(pd.DataFrame({"qid": range(len(asked)), "qv": list(asked)}),
+                                  pd.DataFrame({"cid": range(len(corpus)), "cv": list(corpus)}))
+    assert max(widths) < 100
+    for i, q in enumerate(asked.astype(np.float64)):
+        dist = ((corpus - q) ** 2).sum(axis=1)
+        assert sorted(got.loc[got["qid"] == i, "cid"]) == sorted(np.lexsort((np.arange(len(dist)), dist))[:4])
+
+
 def test_context_keeps_rank_order(spark):
     hits = spark.createDataFrame([(1, 2, 20, 0.5), (1, 1, 10, 0.1)], "question_id long, rank int, vec_id long, dist double")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "chunk_id long, text string")
