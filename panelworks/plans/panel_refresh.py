@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,18 @@ V = "total_energy_twh"
 YEARS = (1900, 2100)
 #: Relative difference up to which two cleaned figures count as the same.
 SAME = 1e-9
+#: Rows whose countries one task cleans; it sorts them several times in memory.
+ROWS_PER_TASK = 500_000
+
 
+def clean_panel(raw: DataFrame, prints: DataFrame) -> DataFrame:
+    """``country``, ``year`` and the cleaned value: revisions resolved, each country's outliers masked, short gaps filled.
 
-def clean_panel(raw: DataFrame) -> DataFrame:
-    """``country``, ``year`` and the cleaned value: revisions resolved, each country's outliers masked, short gaps filled."""
-    panel = standard_panel(raw, keep=(), period_range=YEARS).withColumn("data_quality_flag", F.lit(0))
+    The countries are dealt out over as many tasks as the row counts in their ``prints`` ask for.
+    """
+    n_rows = prints.agg(F.sum("n_rows")).first()[0] or 0
+    tasks = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / ROWS_PER_TASK))
+    panel = standard_panel(raw, keep=(), period_range=YEARS).withColumn("data_quality_flag", F.lit(0)).repartition(tasks, "country")
     masked = mask_outliers(with_mad(panel), keep_original=None)
     return interpolate_gap_limited(masked, skip_flags=(3,)).select("country", F.col("year").cast("int"), V)
 
@@ -39,8 +48,8 @@ def country_prints(raw: DataFrame) -> DataFrame:
 
 def save_panel(raw: DataFrame, folder: str) -> None:
     """Clean all rows and save the panel with the prints of the rows that it came from."""
-    clean_panel(raw).write.parquet(f"{folder}/panel")
     country_prints(raw).write.parquet(f"{folder}/prints")
+    clean_panel(raw, raw.sparkSession.read.parquet(f"{folder}/prints")).write.parquet(f"{folder}/panel")
 
 
 def refresh_panel(raw: DataFrame, saved: str, refreshed: str) -> DataFrame:
@@ -52,9 +61,9 @@ def refresh_panel(raw: DataFrame, saved: str, refreshed: str) -> DataFrame:
     spark = raw.sparkSession
     country_prints(raw).write.parquet(f"{refreshed}/prints")
     now, before = (spark.read.parquet(f"{folder}/prints") for folder in (refreshed, saved))
-    changed = now.join(before, now.columns, "left_anti").select("country")
-    touched = raw.join(changed.withColumnRenamed("country", "_touched"), strip_ws("country") == F.col("_touched"), "left_semi")
-    clean_panel(touched).write.parquet(f"{refreshed}/cleaned")
+    changed = now.join(before, now.columns, "left_anti")
+    touched = raw.join(changed.select(F.col("country").alias("_touched")), strip_ws("country") == F.col("_touched"), "left_semi")
+    clean_panel(touched, changed).write.parquet(f"{refreshed}/cleaned")
     old, cleaned = read_cleaned(spark, [f"{saved}/panel"]), spark.read.parquet(f"{refreshed}/cleaned")
     kept = old.join(now.join(before, now.columns, "left_semi"), "country", "left_semi")
     kept.unionByName(cleaned).write.parquet(f"{refreshed}/panel")

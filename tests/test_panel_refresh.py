@@ -45,3 +45,11 @@ def test_any_earlier_date_gives_the_full_panel(spark, tiny_dir):
         panel_refresh.save_panel(raw.where(F.year("loaded_at") < year), f"{d}/{year}")
         panel_refresh.refresh_panel(raw, f"{d}/{year}", f"{d}/{year}-new")
         assert _read(spark, f"{d}/{year}-new") == _read(spark, f"{d}/full")
+
+
+def test_more_rows_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panel_refresh, "ROWS_PER_TASK", 5)
+    raw = spark.createDataFrame([row for i in range(40) for row in _rows(f"C{i}", [1.0, None, 3.0])], SCHEMA)
+    panel = panel_refresh.clean_panel(raw, panel_refresh.country_prints(raw))
+    assert panel.rdd.getNumPartitions() == 24
+    assert panel.count() == 120
