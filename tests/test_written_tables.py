@@ -8,6 +8,7 @@ import pytest
 
 from panelworks.operators import analytics
 from panelworks.plans import energy_reports, pipelines
+from panelworks.session import stored
 from tests.conftest import assert_same_rows
 
 
@@ -47,3 +48,11 @@ def test_analytics_run_writes_every_table(spark, tiny_dir):
     assert (written.country, written.total_energy_twh) == (top.country, top.total_energy_twh)
     listed = {r.table_name: r.n_rows for r in pipelines.analytics_suite_job(spark, tiny_dir).collect()}
     assert set(listed) == set(paths) and listed["yearly_totals"] == cleaned.select("year").distinct().count()
+
+
+def test_a_stored_table_keeps_its_rows_in_columns(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS country", "IF(id % 3 = 0, NULL, id / 2.0D) AS twh", "'same text in every row' AS region")
+    kept = stored(df)
+    assert kept.inputFiles() and all(name.endswith(".parquet") for name in kept.inputFiles())
+    assert kept.dtypes == df.dtypes
+    assert kept.exceptAll(df).isEmpty() and df.exceptAll(kept).isEmpty()
