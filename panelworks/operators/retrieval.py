@@ -377,6 +377,8 @@ def _search_parts(asked: DataFrame, corpus: DataFrame, n_q: int, n_c: int, k: in
                      F.explode(F.sequence(F.lit(0), F.lit(c_parts - 1))).alias("part"))
     c = corpus.select("cid", "cv", F.pmod(F.xxhash64("cid"), F.lit(c_parts)).cast("int").alias("part"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_parts - 1).cast("long"))).alias("qb"))
+    # A given number of partitions is kept. Parts are small in bytes but long to compare, so they should not be put together.
+    q, c = (side.repartition(2 * c_parts * q_parts, "part", "qb") for side in (q, c))
     return (q.groupBy("part", "qb").cogroup(c.groupBy("part", "qb"))
             .applyInPandas(_part_topk(k), "qid long, cid long, dist double"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.operators import documents, retrieval
+from panelworks.operators.panel import standard_panel
 from panelworks.plans.energy_reports import energy_panel, population
-from panelworks.session import materialize
+from panelworks.session import materialize, stored
 from panelworks.sources.tables import read_table
 
 
@@ -112,7 +113,8 @@ def panel_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``doc_id`` is a hash of the document's type and its country or year, so it stays the
     same when documents are added and needs no numbering over all of them.
     """
-    panel = materialize(energy_panel(spark, tables_dir))
+    # No document names a region.
+    panel = stored(standard_panel(read_table(spark, tables_dir, "energy_raw"), keep=()).drop("loaded_at"))
     summary = summary_document(spark, tables_dir).select("doc_type", "text")
     countries = documents.country_documents(documents.country_facts(panel, population(spark, tables_dir)),
                                             notes=documents.quality_notes(panel))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelworks.functions.text import strip_ws
 from panelworks.operators import documents, retrieval
 from panelworks.operators.metric_index import ZoneMap
 from panelworks.plans import retrieval_jobs
@@ -75,6 +76,32 @@ def test_summary_document_says_na(spark):
     assert row["first_year"] is None and "N/A" in row["text"]
 
 
+def test_year_documents_list_the_largest_values(spark):
+    values = {2000: {f"c{i:03d}": float(i % 97) for i in range(500)}, 2001: {f"c{i:03d}": 5.0 for i in range(300)},
+              2002: {"a": None, "b": 2.0, "c": 3.0}, 2003: {"a": None}}
+    rows = [(c, y, v) for y, each in values.items() for c, v in each.items()]
+    found = {r["year"]: r for r in documents.year_documents(
+        spark.createDataFrame(rows, "country string, year int, total_energy_twh double")).collect()}
+    assert set(found) == set(values)
+    for year, each in values.items():
+        top = sorted((-v, c) for c, v in each.items() if v is not None)[:10]
+        assert found[year]["top_countries"] == [c for _, c in top]
+        assert found[year]["top_values"] == [-v for v, _ in top]
+        assert found[year]["total_twh"] == sum(v for v in each.values() if v is not None)
+
+
+def test_short_texts_are_chunks_of_their_own(spark):
+    rows = [(1, "ä" * 1000), (2, ""), (3, None), (4, "b c")]
+    chunks = documents.chunk_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, chunks.select("doc_id", "chunk_no", "start", "text").collect())) == [(1, 0, 0, "ä" * 1000), (4, 0, 0, "b c")]
+
+
+def test_names_lose_outer_white_space_only(spark):
+    # Made-up names; the last one ends in a line separator, which is no white space here.
+    names = spark.createDataFrame([("\t\x0b Old  Coast\r\n",), (" \f ",), ("Reef \u2028",)], "name string")
+    assert [r[0] for r in names.select(strip_ws("name")).collect()] == ["Old  Coast", "", "Reef \u2028"]
+
+
 def test_hashing_vectors_are_unit_length(spark):
     df = spark.createDataFrame([("energy use in Norway",), ("",)], "text string")
     vecs = [np.array(r["embedding"]) for r in retrieval.hashing_encoder(df).collect()]
@@ -180,6 +207,18 @@ def test_few_queries_meet_the_corpus_without_zones(spark, monkeypatch):
         assert [(r["vec_id"], r["dist"]) for r in sorted(got, key=lambda r: r["rank"]) if r["question_id"] == i] == expected
 
 
+def test_parts_of_the_corpus_are_compared_in_tasks_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "BLOCK_ROWS", 100)
+    vectors = spark.range(400).selectExpr("id AS cid", "array(CAST(id AS FLOAT), 1f) AS cv")
+    asked = spark.range(3).selectExpr("id AS qid", "array(CAST(100 * id AS FLOAT), 1f) AS qv")
+    found = retrieval._search_parts(asked, vectors, 3, 400, 1)
+    assert found.rdd.getNumPartitions() >= 4
+    nearest = {}
+    for r in found.collect():
+        nearest[r["qid"]] = min(nearest.get(r["qid"], (9e9, -1)), (r["dist"], r["cid"]))
+    assert nearest == {0: (0.0, 0), 1: (0.0, 100), 2: (0.0, 200)}
+
+
 def test_questions_are_compared_by_their_own_words(monkeypatch):
     # Made-up vectors of long and short texts; one question has no word, so that all rows are about as near to it.
     rng = np.random.default_rng(5)
